@@ -336,6 +336,54 @@ def export_result_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         "header", True).csv(path)
 
 
+# ---- streams --------------------------------------------------------------
+
+def _landed_glob(data_dir: str, name: str) -> str:
+    """A glob matching exactly one table file, usable as a file-stream source."""
+    path = tables.table_path(data_dir, name)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def ingest_incremental_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed quote payloads into a copy of prices; return the table."""
+    from barkeep.streaming.loads import start_quote_ingest
+
+    root, table = _seeded_table(spark, data_dir, "ingest_stream")
+    name = maintenance.register_and_repair(spark, "barkeep", "prices_" + root.rsplit("-", 1)[-1],
+                                           table, fmt="parquet")
+    qualified = f"`barkeep`.`prices_{root.rsplit('-', 1)[-1]}`"
+    query = start_quote_ingest(spark, _landed_glob(data_dir, "quote_payloads"),
+                               tables.read_watchlists(spark, data_dir), table,
+                               f"{root}/versions", f"{root}/checkpoint", table_name=qualified)
+    query.awaitTermination()
+    del name
+    return tables.read_price_layout(spark, table, fmt="parquet")
+
+
+def backfill_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed history payloads into a copy of prices; return the loaded bars."""
+    from barkeep.schema import BARS_COLUMNS
+    from barkeep.streaming.loads import start_history_backfill
+
+    root, table = _seeded_table(spark, data_dir, "backfill_stream")
+    query = start_history_backfill(spark, _landed_glob(data_dir, "history_payloads"), table,
+                                   f"{root}/versions", f"{root}/checkpoint",
+                                   BACKFILL_START, BACKFILL_END)
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/versions").select(*BARS_COLUMNS)
+
+
+def stream_payload_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running payload-outcome counts per fetch day over the landed quote payloads."""
+    from barkeep.streaming.monitor import read_status, start_payload_monitor
+
+    root = work_path(spark, "payload_monitor")
+    query = start_payload_monitor(spark, _landed_glob(data_dir, "quote_payloads"),
+                                  f"{root}/seen", f"{root}/status", f"{root}/checkpoint")
+    query.awaitTermination()
+    return read_status(spark, f"{root}/status")
+
+
 # ---- model responses ------------------------------------------------------
 
 def extract_tagged_sql(spark: SparkSession, data_dir: str) -> DataFrame:
