@@ -67,33 +67,39 @@ def restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.restated_bars(_prices(spark, data_dir), tables.read_quote_payloads(spark, data_dir))
 
 
-def _seeded_table(spark, data_dir, name):
-    """A writable copy of the stored prices in the partitioned layout."""
-    root = work_path(spark, name)
-    table = f"{root}/prices"
-    tables.write_price_layout(_prices(spark, data_dir), table, fmt="parquet", replace="all")
-    return root, table
+def load_quote_bars(spark: SparkSession, data_dir: str, table_path: str,
+                    versions_path: str, table_name: str | None = None) -> DataFrame:
+    """Merge every parsable quote day into the price table at ``table_path``.
 
+    Returns the table after the merge. Re-running on the same payloads
+    changes nothing.
+    """
+    from barkeep.operators.upsert import apply_bar_versions
 
-def upsert_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every parsable quote day into a copy of prices; return the table."""
-    root, table = _seeded_table(spark, data_dir, "upsert_quote_bars")
     payloads = tables.read_quote_payloads(spark, data_dir)
-    from barkeep.operators.upsert import apply_bar_versions
-    apply_bar_versions(quotes.quote_bars(payloads), ingest.QUOTE_ORDER, table,
-                       f"{root}/versions")
-    return tables.read_price_layout(spark, table, fmt="parquet")
+    apply_bar_versions(quotes.quote_bars(payloads), ingest.QUOTE_ORDER, table_path,
+                                 versions_path)
+    if table_name:
+        tables.recover_partitions(spark, table_name)
+    return tables.read_price_layout(spark, table_path, fmt="parquet")
+
 
+def ingest_daily_quotes(spark: SparkSession, data_dir: str, table_path: str,
+                        versions_path: str, table_name: str | None = None) -> DataFrame:
+    """Daily load into the price table at ``table_path``; returns the report.
 
-def ingest_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily load into a copy of prices; returns the per-ticker, per-day report."""
-    root, table = _seeded_table(spark, data_dir, "ingest_daily_quotes")
+    With ``table_name`` the table's partition directories are registered in
+    the catalog afterwards, so the new bars are visible at once.
+    """
     payloads = tables.read_quote_payloads(spark, data_dir)
     watch = tables.read_watchlists(spark, data_dir)
-    report = ingest.ingest_daily_quotes(payloads, watch, table, f"{root}/versions")
-    maintenance.register_and_repair(spark, "barkeep", "prices_" + root.rsplit("-", 1)[-1],
-                                    table, fmt="parquet")
-    return report
+    from barkeep.operators.upsert import apply_bar_versions
+
+    apply_bar_versions(ingest.daily_quote_candidates(payloads, watch),
+                                 ingest.QUOTE_ORDER, table_path, versions_path)
+    if table_name:
+        tables.recover_partitions(spark, table_name)
+    return ingest.ingest_report(payloads, watch)
 
 
 # ---- history feed ---------------------------------------------------------
@@ -120,22 +126,17 @@ def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                          BACKFILL_START, BACKFILL_END)
 
 
-def _backfill(spark, data_dir, name, on_bad_number):
-    root, table = _seeded_table(spark, data_dir, name)
-    payloads = tables.read_history_payloads(spark, data_dir)
-    out = backfill_plan.backfill_history(payloads, table, f"{root}/versions", BACKFILL_START,
-                                         BACKFILL_END, on_bad_number=on_bad_number)
-    maintenance.register_and_repair(spark, "barkeep", "prices_" + root.rsplit("-", 1)[-1],
-                                    table, fmt="parquet")
-    return out
-
-
-def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _backfill(spark, data_dir, "backfill_history", "stop")
-
+def backfill_history(spark: SparkSession, data_dir: str, table_path: str, versions_path: str,
+                     table_name: str | None = None, on_bad_number: str = "stop") -> DataFrame:
+    """Backfill the price table at ``table_path``; returns the loaded bars."""
+    from barkeep.operators.upsert import apply_bar_versions
 
-def backfill_history_skip_bad(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _backfill(spark, data_dir, "backfill_history_skip_bad", "skip")
+    payloads = tables.read_history_payloads(spark, data_dir)
+    bars = history.history_bars(payloads, BACKFILL_START, BACKFILL_END, on_bad_number)
+    apply_bar_versions(bars, backfill_plan.HISTORY_ORDER, table_path, versions_path)
+    if table_name:
+        tables.recover_partitions(spark, table_name)
+    return backfill_plan.backfill_bars(payloads, BACKFILL_START, BACKFILL_END, on_bad_number)
 
 
 # ---- stored table ---------------------------------------------------------
@@ -149,17 +150,15 @@ def write_prices_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.write_prices_csv(_prices(spark, data_dir), work_path(spark, "prices_csv"))
 
 
-def read_prices_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = work_path(spark, "prices_csv")
-    tables.write_price_layout(_prices(spark, data_dir), path, fmt="csv", replace="all")
-    return tables.read_price_layout(spark, path, fmt="csv")
+def read_prices_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan a price folder in the interchange layout with the declared schema."""
+    return tables.read_price_layout(spark, folder, fmt="csv")
 
 
-def register_and_repair_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = work_path(spark, "prices_csv")
-    tables.write_price_layout(_prices(spark, data_dir), path, fmt="csv", replace="all")
-    return maintenance.register_and_repair(spark, "barkeep", "prices_" + path.rsplit("-", 1)[-1],
-                                           path, fmt="csv")
+def register_and_repair_prices(spark: SparkSession, folder: str, database: str = "barkeep",
+                               table: str = "prices") -> DataFrame:
+    """Register the folder as an external table, repair it, list its partitions."""
+    return maintenance.register_and_repair(spark, database, table, folder, fmt="csv")
 
 
 def compact_recent_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,33 +343,35 @@ def _landed_glob(data_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def ingest_incremental_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed quote payloads into a copy of prices; return the table."""
+def ingest_incremental_stream(spark: SparkSession, data_dir: str, table_path: str,
+                              work_dir: str, table_name: str | None = None) -> DataFrame:
+    """Stream the landed quote payloads into the table at ``table_path``.
+
+    Runs until every landed file is consumed, then returns the table. The
+    checkpoint and version store live under ``work_dir``; rerunning with the
+    same folder resumes where the last run stopped.
+    """
     from barkeep.streaming.loads import start_quote_ingest
 
-    root, table = _seeded_table(spark, data_dir, "ingest_stream")
-    name = maintenance.register_and_repair(spark, "barkeep", "prices_" + root.rsplit("-", 1)[-1],
-                                           table, fmt="parquet")
-    qualified = f"`barkeep`.`prices_{root.rsplit('-', 1)[-1]}`"
     query = start_quote_ingest(spark, _landed_glob(data_dir, "quote_payloads"),
-                               tables.read_watchlists(spark, data_dir), table,
-                               f"{root}/versions", f"{root}/checkpoint", table_name=qualified)
+                               tables.read_watchlists(spark, data_dir), table_path,
+                               f"{work_dir}/versions", f"{work_dir}/checkpoint",
+                               table_name=table_name)
     query.awaitTermination()
-    del name
-    return tables.read_price_layout(spark, table, fmt="parquet")
+    return tables.read_price_layout(spark, table_path, fmt="parquet")
 
 
-def backfill_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed history payloads into a copy of prices; return the loaded bars."""
+def backfill_history_stream(spark: SparkSession, data_dir: str, table_path: str,
+                            work_dir: str, table_name: str | None = None) -> DataFrame:
+    """Stream the landed history payloads into the table; return the loaded bars."""
     from barkeep.schema import BARS_COLUMNS
     from barkeep.streaming.loads import start_history_backfill
 
-    root, table = _seeded_table(spark, data_dir, "backfill_stream")
-    query = start_history_backfill(spark, _landed_glob(data_dir, "history_payloads"), table,
-                                   f"{root}/versions", f"{root}/checkpoint",
-                                   BACKFILL_START, BACKFILL_END)
+    query = start_history_backfill(spark, _landed_glob(data_dir, "history_payloads"), table_path,
+                                   f"{work_dir}/versions", f"{work_dir}/checkpoint",
+                                   BACKFILL_START, BACKFILL_END, table_name=table_name)
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/versions").select(*BARS_COLUMNS)
+    return spark.read.parquet(f"{work_dir}/versions").select(*BARS_COLUMNS)
 
 
 def stream_payload_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,9 +157,24 @@ def register_prices(spark: SparkSession, database: str, path: str,
     return qualified
 
 
-def recover_partitions(spark: SparkSession, qualified_table: str) -> None:
-    """Register every partition directory present under the table's folder."""
-    spark.sql(f"ALTER TABLE {qualified_table} RECOVER PARTITIONS")
+def recover_partitions(spark: SparkSession, qualified_table: str,
+                       gather_stats: bool = False) -> None:
+    """Register every partition directory present under the table's folder.
+
+    The directory listing runs as a distributed job. Per-partition file
+    statistics (one more listing task per partition) are skipped unless
+    asked for; queries do not need them.
+    """
+    key = "spark.sql.gatherFastStats"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(gather_stats).lower())
+    try:
+        spark.sql(f"ALTER TABLE {qualified_table} RECOVER PARTITIONS")
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def visible_partitions(spark: SparkSession, qualified_table: str) -> DataFrame:

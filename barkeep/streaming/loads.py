@@ -33,7 +33,7 @@ def start_quote_ingest(spark: SparkSession, source: str, watchlists: DataFrame,
                        max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Apply the daily quote load to each micro-batch of landed payloads.
 
-    Watchlists are static. After each batch the table's new partition
+    Watchlists are static. After each batch the table's partition
     directories are registered when ``table_name`` names a catalog table.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:

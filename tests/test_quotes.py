@@ -103,6 +103,15 @@ def test_parse_series_matches_plain_rules(spark, sf001):
     assert got == expected
 
 
+def _writable_copy(spark, data_dir):
+    """(table, versions) folders holding a fresh copy of the stored prices."""
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables.write_price_layout(tables.read_prices(spark, data_dir), f"{root}/prices", fmt="parquet")
+    return f"{root}/prices", f"{root}/versions"
+
+
 def test_upsert_matches_plain_rules(spark, sf001):
     bars = brute.quote_bars(_payload_rows(spark, sf001))
     best = {}
@@ -114,7 +123,7 @@ def test_upsert_matches_plain_rules(spark, sf001):
     prices = {(r.ticker, r.date): tuple(r) for r in tables.read_prices(spark, sf001).collect()}
     for (ticker, d), (_, bar) in best.items():
         prices[(ticker, d)] = (d, *bar[1:5], bar[5], bar[4], ticker, d.year, d.month, d.day)
-    got = jobs.upsert_quote_bars(spark, sf001).collect()
+    got = jobs.load_quote_bars(spark, sf001, *_writable_copy(spark, sf001)).collect()
     assert_same_rows([tuple(r) for r in got], list(prices.values()))
 
 
@@ -126,7 +135,7 @@ def test_restated_bars(spark, sf001):
 
 
 def test_daily_report_statuses(spark, sf001):
-    report = jobs.ingest_daily_quotes(spark, sf001)
+    report = jobs.ingest_daily_quotes(spark, sf001, *_writable_copy(spark, sf001))
     rows = report.collect()
     watched = {r.ticker for r in jobs.normalize_watchlists(spark, sf001).collect()}
     days = {r.run_date for r in rows}
