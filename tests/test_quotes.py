@@ -43,6 +43,8 @@ CASES = [
     (14, "INF", json.dumps({"Information": "notice"}), "no_data"),
     (15, "ARR", "[1, 2]", "error"),
     (16, "STR", _body("none"), "no_data"),
+    (17, "NOB", _body({"2024-01-15": DAY, "2024-01-16": "oops"}), "error"),
+    (18, "NOC", _body({"2024-01-12": [1], "2024-01-15": DAY, "2024-01-11": None}), "success"),
     (1, "AAPL", _body({"2024-01-15": DAY}), "success"),  # a repeated landing
 ]
 
@@ -55,19 +57,30 @@ def payloads(spark):
 
 def test_classify_outcomes(payloads):
     got = {r.payload_id: r for r in quotes.classify_quote_payloads(payloads).collect()}
-    assert len(got) == 16
+    assert len(got) == 18
     for pid, _, _, status in CASES:
         assert got[pid].status == status, (pid, got[pid])
     assert got[2].ticker == "MSFT"
     assert got[2].date == dt.date(2024, 1, 15) and got[2].close == 103.0
     assert got[1].volume == 1000000 and got[1].adj_close == 103.0
-    assert got[3].date is None and got[3].reason.startswith("feed error")
+    assert got[3].date is None and got[3].reason == "feed error message"
 
 
 def test_latest_entry_is_per_payload(payloads):
     got = {r.payload_id: r for r in quotes.latest_quote_entry(payloads).collect()}
     assert got[2].date_key == "2024-01-15"
     assert 4 not in got and 3 not in got and 6 not in got
+    assert got[17].date_key == "2024-01-15" and got[18].date_key == "2024-01-15"
+
+
+def test_non_object_entries_are_skipped(payloads):
+    keys = {(r.payload_id, r.date_key) for r in quotes.parse_quote_series(payloads).collect()}
+    assert (17, "2024-01-15") in keys and (17, "2024-01-16") not in keys
+    assert {k for p, k in keys if p == 18} == {"2024-01-15"}
+    bars = {(r.payload_id, r.date_key) for r in quotes.quote_bars(payloads).collect()}
+    assert (17, "2024-01-15") in bars and (18, "2024-01-15") in bars
+    newest = {r.payload_id for r in quotes.quote_bars(payloads, newest_only=True).collect()}
+    assert 17 not in newest and 18 in newest
 
 
 def test_series_parse_keeps_extra_fields(payloads):
