@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.schema import BAR_FILE_COLUMNS, BARS_COLUMNS, PRICE_COLUMNS
+from barkeep.session import remove_staged, stage
 from barkeep.sources.tables import with_partition_columns, write_price_layout
 
 KEY = ["ticker", "date"]
@@ -56,7 +57,7 @@ def _read_versions(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def apply_bar_versions(candidates: DataFrame, order_cols: list[str], table_path: str,
-                       versions_path: str, fmt: str = "parquet") -> DataFrame:
+                       versions_path: str, fmt: str = "parquet") -> None:
     """Merge candidate bars into a stored table through its version store.
 
     ``candidates`` holds ``ticker``, ``date``, the bar columns and the
@@ -66,23 +67,23 @@ def apply_bar_versions(candidates: DataFrame, order_cols: list[str], table_path:
     those), and the version store's touched dates are rewritten. Re-applying
     the same candidates changes nothing, so a retried batch is harmless.
 
-    Returns the keys whose stored bar changed (ticker, date).
+    Intermediate rows are staged as Parquet under the shared checkpoint root
+    and removed at the end.
     """
     spark = candidates.sparkSession
     cols = KEY + [c for c in BAR_FILE_COLUMNS if c != "date"] + order_cols
-    batch = latest_wins(candidates.select(*cols), order_cols)
-    batch = batch.checkpoint(eager=True)
+    batch, batch_dir = stage(latest_wins(candidates.select(*cols), order_cols), "batch")
     dates = batch.select("date").distinct()
-    schema = batch.schema
-    stored = _read_versions(spark, versions_path, schema).select(*cols)
+    stored = _read_versions(spark, versions_path, batch.schema).select(*cols)
     stored_touched = stored.join(dates, on="date", how="left_semi")
     merged = latest_wins(stored_touched.unionByName(batch.select(*cols)), order_cols)
     # Materialise before rewriting the partitions it was read from.
-    merged = merged.checkpoint(eager=True)
+    merged, merged_dir = stage(merged, "merged")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (merged.repartition(n, "date").write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy("date").parquet(versions_path))
     changed = merged.join(batch.select(*KEY, *order_cols), on=KEY + order_cols, how="left_semi")
     write_price_layout(changed.select(*BARS_COLUMNS), table_path, fmt=fmt, replace="touched")
-    return changed.select(*KEY)
+    remove_staged(spark, batch_dir)
+    remove_staged(spark, merged_dir)

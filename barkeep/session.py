@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library is tuned for. UTC keeps fetch days and timestamps stable
 # across machines; AQE re-plans joins and coalesces shuffle partitions at run
@@ -66,3 +66,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/barkeep/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet under the shared checkpoint root and read it back.
+
+    Cuts the lineage (later steps read the written rows, so they may safely
+    overwrite the inputs ``df`` was computed from, and a lost executor does
+    not force recomputation) at the cost of one write, unlike
+    ``checkpoint(eager=True)``, which computes its input twice. Returns the
+    staged frame and its folder, which the caller removes when done.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, f"stage/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by ``stage`` in this run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barkeep.functions.dates import fetch_day
+from barkeep.session import remove_staged, stage
 from barkeep.sources.quotes import classify_quote_payloads
 from barkeep.streaming.loads import _run, read_landed
 
@@ -35,22 +36,27 @@ def update_status(batch: DataFrame, seen_path: str, status_path: str) -> None:
     spark = batch.sparkSession
     st = classify_quote_payloads(batch).select(
         "payload_id", "status", "ticker", fetch_day("fetched_at").alias("fetch_date"))
-    st = st.checkpoint(eager=True)
+    st, st_dir = stage(st, "payload_status")
     days = st.select("fetch_date").distinct()
     seen = _read_or_empty(spark, seen_path, _SEEN_SCHEMA)
     seen_days = seen.join(days, on="fetch_date", how="left_semi")
     new = st.join(seen_days.select("fetch_date", "payload_id"), on=["fetch_date", "payload_id"],
                   how="left_anti")
-    new.select("payload_id", "status", "ticker", "fetch_date").write.mode("append") \
-        .partitionBy("fetch_date").parquet(seen_path)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (new.select("payload_id", "status", "ticker", "fetch_date").repartition(n, "fetch_date")
+        .write.mode("append").partitionBy("fetch_date").parquet(seen_path))
     touched = _read_or_empty(spark, seen_path, _SEEN_SCHEMA).join(days, on="fetch_date",
                                                                    how="left_semi")
     counts = touched.groupBy("fetch_date", "status").agg(
         F.count_distinct("payload_id").alias("payloads"),
         F.count_distinct("ticker").alias("tickers"))
-    counts = counts.checkpoint(eager=True)
-    (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    counts, counts_dir = stage(counts, "payload_counts")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (counts.repartition(n, "fetch_date").write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
            .partitionBy("fetch_date").parquet(status_path))
+    remove_staged(spark, st_dir)
+    remove_staged(spark, counts_dir)
 
 
 def read_status(spark: SparkSession, status_path: str) -> DataFrame:
