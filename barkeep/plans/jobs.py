@@ -291,6 +291,12 @@ def worst_drawdowns_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.worst_drawdowns_top_k(_prices(spark, data_dir), 10)
 
 
+def bar_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    from barkeep.plans.quality import bar_quality as report
+
+    return report(_prices(spark, data_dir))
+
+
 # ---- watchlist views ------------------------------------------------------
 
 def watchlist_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
