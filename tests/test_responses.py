@@ -51,6 +51,9 @@ def test_readonly_check(spark):
         ("SELECT * FROM prices WHERE ticker = 'X'", True),
         ("WITH t AS (SELECT * FROM prices) SELECT * FROM t;", True),
         ("SELECT 'drop table prices' AS note FROM prices", True),
+        ("SELECT ticker, MIN(r) AS drop FROM (SELECT ticker, close AS r FROM prices) t GROUP BY ticker", True),
+        ("WITH t AS (SELECT * FROM prices) INSERT INTO prices SELECT * FROM t", False),
+        ("SELECT * FROM prices -- ; DROP TABLE prices", True),
         ("DROP TABLE prices", False),
         ("INSERT INTO prices SELECT * FROM prices", False),
         ("SELECT 1; DELETE FROM prices", False),
