@@ -66,3 +66,22 @@ def test_readonly_check(spark):
     for i, (_, ok) in enumerate(sqls):
         assert got[i].accepted is ok, (sqls[i], got[i].reason)
         assert (got[i].reason is None) == ok
+
+
+def test_run_sql_runs_reads_and_refuses_writes(spark):
+    import datetime as dt
+
+    import pytest
+
+    from barkeep.schema import PRICES_SCHEMA
+
+    rows = [(dt.date(2024, 1, d), 1.0, 1.0, 1.0, float(d), 1, float(d), "A", 2024, 1, d)
+            for d in (3, 2, 4)]
+    spark.createDataFrame(rows, PRICES_SCHEMA).createOrReplaceTempView("prices")
+    got = responses.run_sql(spark, "SELECT date, close FROM prices WHERE ticker = :t ORDER BY date;",
+                            args={"t": "A"}).collect()
+    assert [r.close for r in got] == [2.0, 3.0, 4.0]
+    for bad in ("DROP TABLE prices", "SELECT 1; DROP TABLE prices", "SELECT 1 AS x"):
+        with pytest.raises(ValueError):
+            responses.run_sql(spark, bad)
+    assert spark.table("prices").count() == 3
