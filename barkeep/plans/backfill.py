@@ -1,9 +1,9 @@
 """Backfill of date ranges from landed CSV history payloads.
 
-The reference fetched one ticker's history at a time and wrote one object per
-bar. Here every landed payload is parsed on the executors (see
+Every landed payload is parsed on the executors (see
 ``barkeep.sources.history``), the winning bar per (ticker, date) is chosen
-with one partially aggregated shuffle, and the winners are upserted.
+with one partially aggregated shuffle, and the winners are upserted; no
+ticker is fetched or written one at a time.
 """
 
 from __future__ import annotations

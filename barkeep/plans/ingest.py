@@ -1,10 +1,10 @@
 """The daily quote load, its report, and feed monitoring.
 
-The reference loader walked the watchlist one ticker at a time and called the
-feed per ticker. Here the responses are already landed, so one job decodes
-every payload on the executors, joins them to the watched tickers, and
-reports every (ticker, fetch day) at once. A failing payload is a status row,
-never an exception, so one ticker's failure cannot stop the others.
+Feed responses are landed before the load runs, so one job decodes every
+payload on the executors, joins them to the watched tickers, and reports
+every (ticker, fetch day) at once, with no loop over tickers. A failing
+payload is a status row, never an exception, so one ticker's failure cannot
+stop the others.
 """
 
 from __future__ import annotations

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.functions.dates import fetch_day
 from barkeep.operators import correlation, filters, indicators, results
 from barkeep.plans import backfill as backfill_plan
 from barkeep.plans import ingest, maintenance, questions
@@ -402,5 +401,6 @@ def validate_readonly_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.validate_readonly_sql(ex)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")
-           and name not in {"DataFrame", "SparkSession", "F", "annotations", "fetch_day"}]
+__all__ = sorted(name for name, value in list(globals().items())
+                 if not name.startswith("_") and callable(value)
+                 and getattr(value, "__module__", None) == __name__)
