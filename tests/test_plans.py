@@ -53,3 +53,13 @@ def test_ticker_filter_passes_window(spark, sf0001):
     df = filters.select_ticker(indicators.drawdown(prices), "ZNX")
     scan = plan(df).split("(1) Scan parquet")[1].split("(2)")[0]
     assert "EqualTo(ticker,ZNX)" in scan
+
+
+def test_date_range_prunes_year_partitions(spark, sf0001, scratch):
+    from barkeep.plans import maintenance
+
+    path = f"{scratch}/ind"
+    maintenance.materialize_indicators(tables.read_prices(spark, sf0001), path)
+    df = filters.last_n_days(spark.read.parquet(path), "2026-06-30", 30)
+    text = plan(df)
+    assert "PartitionFilters: [isnotnull(year" in text and "year#" in text.split("PartitionFilters")[1]
