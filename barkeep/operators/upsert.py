@@ -76,14 +76,18 @@ def apply_bar_versions(candidates: DataFrame, order_cols: list[str], table_path:
     dates = batch.select("date").distinct()
     stored = _read_versions(spark, versions_path, batch.schema).select(*cols)
     stored_touched = stored.join(dates, on="date", how="left_semi")
-    merged = latest_wins(stored_touched.unionByName(batch.select(*cols)), order_cols)
+    # The winner carries where it came from, so the keys this batch changed
+    # are known without joining the merge back to the batch.
+    both = (stored_touched.withColumn("_from_batch", F.lit(False))
+            .unionByName(batch.select(*cols).withColumn("_from_batch", F.lit(True))))
+    merged = latest_wins(both, order_cols)
     # Materialise before rewriting the partitions it was read from.
     merged, merged_dir = stage(merged, "merged")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (merged.repartition(n, "date").write.mode("overwrite")
+    (merged.drop("_from_batch").repartition(n, "date").write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy("date").parquet(versions_path))
-    changed = merged.join(batch.select(*KEY, *order_cols), on=KEY + order_cols, how="left_semi")
+    changed = merged.where(F.col("_from_batch"))
     write_price_layout(changed.select(*BARS_COLUMNS), table_path, fmt=fmt, replace="touched")
     remove_staged(spark, batch_dir)
     remove_staged(spark, merged_dir)
