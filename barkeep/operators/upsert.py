@@ -77,10 +77,13 @@ def apply_bar_versions(candidates: DataFrame, order_cols: list[str], table_path:
     stored = _read_versions(spark, versions_path, batch.schema).select(*cols)
     stored_touched = stored.join(dates, on="date", how="left_semi")
     # The winner carries where it came from, so the keys this batch changed
-    # are known without joining the merge back to the batch.
+    # are known without joining the merge back to the batch. On a tie (the
+    # same payload applied again) the stored version wins, so a rerun rewrites
+    # no bar.
     both = (stored_touched.withColumn("_from_batch", F.lit(False))
-            .unionByName(batch.select(*cols).withColumn("_from_batch", F.lit(True))))
-    merged = latest_wins(both, order_cols)
+            .unionByName(batch.select(*cols).withColumn("_from_batch", F.lit(True)))
+            .withColumn("_stored", ~F.col("_from_batch")))
+    merged = latest_wins(both, order_cols + ["_stored"]).drop("_stored")
     # Materialise before rewriting the partitions it was read from.
     merged, merged_dir = stage(merged, "merged")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
