@@ -103,8 +103,12 @@ def restated_bars(prices: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def payload_status_daily(payloads: DataFrame) -> DataFrame:
-    """Payloads and tickers per UTC fetch day and outcome."""
+    """Payloads and tickers per UTC fetch day and outcome.
+
+    Classification already yields one row per payload id, so payloads are a
+    plain count; only tickers need a distinct count.
+    """
     st = classify_quote_payloads(payloads).withColumn("fetch_date", fetch_day("fetched_at"))
     return st.groupBy("fetch_date", "status").agg(
-        F.count_distinct("payload_id").alias("payloads"),
+        F.count("*").alias("payloads"),
         F.count_distinct("ticker").alias("tickers"))

@@ -48,7 +48,7 @@ def update_status(batch: DataFrame, seen_path: str, status_path: str) -> None:
     touched = _read_or_empty(spark, seen_path, _SEEN_SCHEMA).join(days, on="fetch_date",
                                                                    how="left_semi")
     counts = touched.groupBy("fetch_date", "status").agg(
-        F.count_distinct("payload_id").alias("payloads"),
+        F.count("*").alias("payloads"),
         F.count_distinct("ticker").alias("tickers"))
     counts, counts_dir = stage(counts, "payload_counts")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
