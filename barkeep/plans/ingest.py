@@ -112,3 +112,22 @@ def payload_status_daily(payloads: DataFrame) -> DataFrame:
     return st.groupBy("fetch_date", "status").agg(
         F.count("*").alias("payloads"),
         F.count_distinct("ticker").alias("tickers"))
+
+
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def landing_delay_daily(payloads: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """Per UTC fetch day: payloads, payloads that landed late, longest delay.
+
+    A payload is late when it landed more than ``late_hours`` after it was
+    fetched; those are the files a daily load misses and a later run (or the
+    stream) picks up. Repeated landings of one payload count once.
+    """
+    one = payloads.dropDuplicates(["payload_id"])
+    delay = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(_MICROS_PER_HOUR)
+    per = one.select(fetch_day("fetched_at").alias("fetch_date"), delay.alias("_h"))
+    return per.groupBy("fetch_date").agg(
+        F.count("*").alias("payloads"),
+        F.count_if(F.col("_h") > late_hours).cast("long").alias("late_payloads"),
+        F.max("_h").alias("max_delay_hours"))

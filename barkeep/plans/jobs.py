@@ -62,6 +62,10 @@ def payload_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.payload_status_daily(tables.read_quote_payloads(spark, data_dir))
 
 
+def landing_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.landing_delay_daily(tables.read_quote_payloads(spark, data_dir))
+
+
 def restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.restated_bars(_prices(spark, data_dir), tables.read_quote_payloads(spark, data_dir))
 
