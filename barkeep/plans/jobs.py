@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.operators import correlation, filters, indicators, results
+from barkeep.operators.upsert import apply_bar_versions
 from barkeep.plans import backfill as backfill_plan
 from barkeep.plans import ingest, maintenance, questions
 from barkeep.plans import watchlists as wl
@@ -77,11 +78,8 @@ def load_quote_bars(spark: SparkSession, data_dir: str, table_path: str,
     Returns the table after the merge. Re-running on the same payloads
     changes nothing.
     """
-    from barkeep.operators.upsert import apply_bar_versions
-
     payloads = tables.read_quote_payloads(spark, data_dir)
-    apply_bar_versions(quotes.quote_bars(payloads), ingest.QUOTE_ORDER, table_path,
-                                 versions_path)
+    apply_bar_versions(quotes.quote_bars(payloads), ingest.QUOTE_ORDER, table_path, versions_path)
     if table_name:
         tables.recover_partitions(spark, table_name)
     return tables.read_price_layout(spark, table_path, fmt="parquet")
@@ -96,10 +94,8 @@ def ingest_daily_quotes(spark: SparkSession, data_dir: str, table_path: str,
     """
     payloads = tables.read_quote_payloads(spark, data_dir)
     watch = tables.read_watchlists(spark, data_dir)
-    from barkeep.operators.upsert import apply_bar_versions
-
-    apply_bar_versions(ingest.daily_quote_candidates(payloads, watch),
-                                 ingest.QUOTE_ORDER, table_path, versions_path)
+    apply_bar_versions(ingest.daily_quote_candidates(payloads, watch), ingest.QUOTE_ORDER,
+                       table_path, versions_path)
     if table_name:
         tables.recover_partitions(spark, table_name)
     return ingest.ingest_report(payloads, watch)
@@ -132,8 +128,6 @@ def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_history(spark: SparkSession, data_dir: str, table_path: str, versions_path: str,
                      table_name: str | None = None, on_bad_number: str = "stop") -> DataFrame:
     """Backfill the price table at ``table_path``; returns the loaded bars."""
-    from barkeep.operators.upsert import apply_bar_versions
-
     payloads = tables.read_history_payloads(spark, data_dir)
     bars = history.history_bars(payloads, BACKFILL_START, BACKFILL_END, on_bad_number)
     apply_bar_versions(bars, backfill_plan.HISTORY_ORDER, table_path, versions_path)
