@@ -76,6 +76,21 @@ def previous_week_bounds(as_of) -> tuple[dt.date, dt.date]:
     return monday, monday + dt.timedelta(days=6)
 
 
+def up_to(df: DataFrame, as_of) -> DataFrame:
+    """Rows dated on or before ``as_of``.
+
+    Every window here looks backward (lag, trailing frames, running values),
+    so dropping later rows first never changes a kept row's indicator, and
+    the filter then reaches the scan. Catalyst cannot infer this itself: it
+    does not push a filter on the ordering column below a window.
+    """
+    end = as_date(as_of)
+    cond = F.col("date") <= F.lit(end)
+    if "year" in df.columns:
+        cond = cond & (F.col("year") <= end.year)
+    return df.where(cond)
+
+
 def weekdays_only(df: DataFrame, col: str = "date") -> DataFrame:
     """Drop Saturday and Sunday bars (no holiday calendar)."""
     return df.where(F.weekday(F.col(col)) < 5)

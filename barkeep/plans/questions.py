@@ -108,11 +108,10 @@ def long_sma(prices: DataFrame, as_of, n: int = 20, days: int = 90) -> DataFrame
     """Moving average over full history, then shown for the last ``days`` days.
 
     The range filter is applied after the window so the first rows in range
-    still average the bars before it. Filtering on ``date`` above a window
-    partitioned by ticker is not pushed below the window, so this reads the
-    tickers' whole history, which the definition needs.
+    still average the bars before it; only bars after ``as_of`` are dropped
+    first, since no trailing frame reaches forward.
     """
-    sma = unique_bars(prices).select("ticker", "date", "close").withColumn(
+    sma = unique_bars(filters.up_to(prices, as_of)).select("ticker", "date", "close").withColumn(
         f"sma_{n}", moving_average("close", n))
     return filters.last_n_days(sma, as_of, days)
 
@@ -154,7 +153,7 @@ def compare_performance(prices: DataFrame, as_of, tickers=None) -> DataFrame:
 
 def period_volatility(prices: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Sample standard deviation of full-history returns dated in the range."""
-    kept = filters.last_n_days(daily_returns(prices), as_of, days)
+    kept = filters.last_n_days(daily_returns(filters.up_to(prices, as_of)), as_of, days)
     return kept.groupBy("ticker").agg(F.stddev_samp("daily_return").alias("volatility"))
 
 
@@ -173,9 +172,7 @@ def indicator_snapshot(prices: DataFrame, as_of) -> DataFrame:
     Rows after ``as_of`` are removed before the windows (they cannot affect
     earlier rows' indicators), then each ticker's latest row is kept.
     """
-    day = filters.as_date(as_of)
-    upto = prices.where((F.col("date") <= F.lit(day)) & (F.col("year") <= day.year))
-    ind = all_indicators(upto)
+    ind = all_indicators(filters.up_to(prices, as_of))
     cols = ["date", "close", "daily_return", "sma_7", "sma_20", "vol_20",
             "peak", "drawdown", "max_drawdown"]
     picked = ind.groupBy("ticker").agg(

@@ -57,14 +57,15 @@ def watchlist_correlation_snapshot(prices: DataFrame, watchlists: DataFrame, as_
                                    n: int = 60) -> DataFrame:
     """Per list and pair, the latest rolling correlation dated up to ``as_of``.
 
-    Correlations are computed once per distinct pair, reduced to each pair's
-    latest row, and only then fanned out to the lists that hold the pair.
+    Bars after ``as_of`` are dropped before any window (all windows look
+    backward). Correlations are computed once per distinct pair, reduced to
+    each pair's latest row, and only then fanned out to the lists that hold
+    the pair.
     """
-    from barkeep.operators.filters import as_date
+    from barkeep.operators.filters import up_to
 
-    day = as_date(as_of)
     col = f"correlation_{n}d"
-    corr = watchlist_correlation(prices, watchlists, n).where(F.col("date") <= F.lit(day))
+    corr = watchlist_correlation(up_to(prices, as_of), watchlists, n)
     latest = corr.groupBy("ticker1", "ticker2").agg(
         F.max_by(F.struct("date", col), F.col("date")).alias("_l"))
     latest = latest.select("ticker1", "ticker2", "_l.date", f"_l.{col}")
