@@ -140,11 +140,18 @@ def test_upsert_matches_plain_rules(spark, sf001):
     assert_same_rows([tuple(r) for r in got], list(prices.values()))
 
 
-def test_restated_bars(spark, sf001):
+def test_restated_bars_match_plain_rules(spark, sf001):
+    best = {}
+    for pid, ticker, fetched, key, bar in brute.quote_bars(_payload_rows(spark, sf001)):
+        k = (ticker, bar[0])
+        if k not in best or (fetched, pid, key) > best[k][0]:
+            best[k] = ((fetched, pid, key), bar[4], pid)
+    stored = {(r.ticker, r.date): r.close for r in tables.read_prices(spark, sf001).collect()}
+    expected = [(t, d, stored[(t, d)], close, pid) for (t, d), (_, close, pid) in best.items()
+                if (t, d) in stored and stored[(t, d)] != close]
     got = jobs.restated_bars(spark, sf001).collect()
-    assert got, "the sample feed restates some stored closes"
-    for r in got:
-        assert r.old_close != r.new_close
+    assert expected, "the sample feed restates some stored closes"
+    assert_same_rows([tuple(r) for r in got], expected)
 
 
 def test_daily_report_statuses(spark, sf001):
