@@ -56,6 +56,18 @@ def _read_versions(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
+def touched_values(df: DataFrame, col: str) -> list:
+    """Distinct values of a partition column in ``df``, for static pruning.
+
+    A semi-join on the partition column does not get dynamic partition
+    pruning here (the filtering side has no selective predicate), so the
+    touched partition values are gathered and applied as a partition filter.
+    Their number is bounded by the calendar days in one batch, not by data
+    volume.
+    """
+    return [r[0] for r in df.select(col).distinct().collect()]
+
+
 def apply_bar_versions(candidates: DataFrame, order_cols: list[str], table_path: str,
                        versions_path: str, fmt: str = "parquet") -> None:
     """Merge candidate bars into a stored table through its version store.
@@ -73,9 +85,8 @@ def apply_bar_versions(candidates: DataFrame, order_cols: list[str], table_path:
     spark = candidates.sparkSession
     cols = KEY + [c for c in BAR_FILE_COLUMNS if c != "date"] + order_cols
     batch, batch_dir = stage(latest_wins(candidates.select(*cols), order_cols), "batch")
-    dates = batch.select("date").distinct()
     stored = _read_versions(spark, versions_path, batch.schema).select(*cols)
-    stored_touched = stored.join(dates, on="date", how="left_semi")
+    stored_touched = stored.where(F.col("date").isin(touched_values(batch, "date")))
     # The winner carries where it came from, so the keys this batch changed
     # are known without joining the merge back to the batch. On a tie (the
     # same payload applied again) the stored version wins, so a rerun rewrites

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barkeep.functions.dates import fetch_day
+from barkeep.operators.upsert import touched_values
 from barkeep.session import remove_staged, stage
 from barkeep.sources.quotes import classify_quote_payloads
 from barkeep.streaming.loads import _run, read_landed
@@ -37,16 +38,15 @@ def update_status(batch: DataFrame, seen_path: str, status_path: str) -> None:
     st = classify_quote_payloads(batch).select(
         "payload_id", "status", "ticker", fetch_day("fetched_at").alias("fetch_date"))
     st, st_dir = stage(st, "payload_status")
-    days = st.select("fetch_date").distinct()
+    days = touched_values(st, "fetch_date")
     seen = _read_or_empty(spark, seen_path, _SEEN_SCHEMA)
-    seen_days = seen.join(days, on="fetch_date", how="left_semi")
+    seen_days = seen.where(F.col("fetch_date").isin(days))
     new = st.join(seen_days.select("fetch_date", "payload_id"), on=["fetch_date", "payload_id"],
                   how="left_anti")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (new.select("payload_id", "status", "ticker", "fetch_date").repartition(n, "fetch_date")
         .write.mode("append").partitionBy("fetch_date").parquet(seen_path))
-    touched = _read_or_empty(spark, seen_path, _SEEN_SCHEMA).join(days, on="fetch_date",
-                                                                   how="left_semi")
+    touched = _read_or_empty(spark, seen_path, _SEEN_SCHEMA).where(F.col("fetch_date").isin(days))
     counts = touched.groupBy("fetch_date", "status").agg(
         F.count("*").alias("payloads"),
         F.count_distinct("ticker").alias("tickers"))

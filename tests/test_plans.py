@@ -63,3 +63,19 @@ def test_date_range_prunes_year_partitions(spark, sf0001, scratch):
     df = filters.last_n_days(spark.read.parquet(path), "2026-06-30", 30)
     text = plan(df)
     assert "PartitionFilters: [isnotnull(year" in text and "year#" in text.split("PartitionFilters")[1]
+
+
+def test_version_store_read_is_pruned_to_touched_dates(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from barkeep.operators.upsert import touched_values
+
+    rows = [("A", dt.date(2024, 1, 1) + dt.timedelta(days=i), 1.0) for i in range(30)]
+    spark.createDataFrame(rows, "ticker string, date date, close double").write.partitionBy(
+        "date").parquet(f"{scratch}/versions")
+    stored = spark.read.schema("ticker string, close double, date date").parquet(f"{scratch}/versions")
+    batch = spark.createDataFrame([("A", dt.date(2024, 1, 5), 2.0)], "ticker string, date date, close double")
+    text = plan(stored.where(F.col("date").isin(touched_values(batch, "date"))))
+    assert "(date#" in text.split("PartitionFilters: [")[1].split("]")[0]
