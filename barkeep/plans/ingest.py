@@ -39,9 +39,11 @@ def ingest_report(payloads: DataFrame, watchlists: DataFrame) -> DataFrame:
                   F.struct("status", "date", "reason"),
                   F.struct("fetched_at", "payload_id")).alias("_n"))
               .select("ticker", "run_date", "_n.*"))
-    # The day range is two scalar subqueries, so the grid of watched tickers
-    # by day is generated per ticker row without a join.
-    days = status.select(F.min("run_date").alias("lo"), F.max("run_date").alias("hi"))
+    # The day range is two scalar subqueries over the fetch times alone (one
+    # pruned column, no decoding), so the grid of watched tickers by day is
+    # generated per ticker row without a join.
+    days = payloads.select(fetch_day(F.min("fetched_at")).alias("lo"),
+                           fetch_day(F.max("fetched_at")).alias("hi"))
     lo = days.select("lo").scalar()
     hi = days.select("hi").scalar()
     grid = watched.select("ticker", F.explode(F.sequence(lo, hi)).alias("run_date"))
