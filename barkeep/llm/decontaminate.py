@@ -9,8 +9,9 @@ is a paraphrase, which counts only if the item's answer is there too. The
 answer is the item's last words.
 
 The matrix has a column for each benchmark word that isn't in many documents;
-other words can't tell items apart. The benchmark is handled in blocks of
-bounded size, so what each task holds doesn't grow with it. Null and empty
+other words can't tell items apart. Texts are turned into the numbers of their
+benchmark words once, and every later step reads those. The benchmark is handled
+in blocks of bounded size, so what each task holds doesn't grow with it. Null and empty
 texts have no leaks; null and empty items match nothing.
 """
 
@@ -19,6 +20,8 @@ from __future__ import annotations
 import math
 import string
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,96 +30,132 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.llm.rows import annotate, parts
+from barkeep.llm.rows import parts, text_digest
+from barkeep.session import remove_staged, stage
 
 BLOCK_BYTES = 500_000
 STEP = 16
-RANK = 96
+RANK = 64
 COMMON = 0.1
 _PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 @dataclass
 class Item:
-    """A benchmark item: its words, and for each word the bits of its positions."""
+    """A benchmark item: the numbers of its words, and for each the bits of its positions."""
     item_id: int
-    words: list[bytes]
-    bits: dict[bytes, int]
+    words: list[int]
+    bits: dict[int, int]
+
+
+class Numbers(dict):
+    """The benchmark's words by number; any other word is -1."""
+
+    def __missing__(self, word: bytes) -> int:
+        return -1
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_PUNCTUATION).split()
 
 
-def make_item(item_id: int, text: str) -> Item:
-    words, bits = words_of(text), {}
+def make_item(item_id: int, words: list[int]) -> Item:
+    bits = {}
     for i, word in enumerate(words):
         bits[word] = bits.get(word, 0) | 1 << i
     return Item(item_id, words, bits)
 
 
-def common_subsequence(item: Item, words: list[bytes]) -> int:
-    """The item's words, as position bits, that a longest common subsequence with ``words`` takes."""
+def common_subsequence(item: Item, words: list[int]) -> int:
+    """Length of a longest common subsequence of the item and ``words``."""
     full = (1 << len(item.words)) - 1
     free = full
     for word in words:
         if hit := free & item.bits.get(word, 0):
             free = ((free + hit) | (free - hit)) & full
-    return full & ~free
+    return len(item.words) - free.bit_count()
 
 
-def is_leak(item: Item, words: list[bytes], copied: float, paraphrased: float,
-            answer_words: int) -> float | None:
+def leaked_share(item: Item, words: list[int], copied: float, paraphrased: float,
+                 answer_words: int) -> float | None:
     """The share of the item that ``words`` hold in order, if that makes a leak."""
-    n = len(item.words)
-    share = common_subsequence(item, words).bit_count() / n
+    share = common_subsequence(item, words) / len(item.words)
     if share >= copied:
         return share
     if share >= paraphrased:
-        answer = make_item(item.item_id, b" ".join(item.words[-answer_words:]).decode())
-        if common_subsequence(answer, words).bit_count() == len(answer.words):
+        answer = make_item(item.item_id, item.words[-answer_words:])
+        if common_subsequence(answer, words) == len(answer.words):
             return share
     return None
 
 
-def _passages(ids: np.ndarray) -> np.ndarray:
-    """For each known word, the number of its stretch of ``STEP`` words; passages are two stretches."""
-    return np.flatnonzero(ids >= 0) // STEP
+def number_texts(docs: DataFrame, numbers: Numbers) -> DataFrame:
+    """``(doc_id, digest, words)``: each whole text as numbers of benchmark words, others -1."""
+    def run(batches):
+        get = numbers.__getitem__
+        for batch in (p for b in batches for p in parts(b)):
+            found = [words_of(t.as_py()) for t in batch.column("text")]
+            ends = np.cumsum([0, *map(len, found)])
+            flat = np.fromiter(map(get, chain.from_iterable(found)), "i4", int(ends[-1]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("digest"),
+                 pa.ListArray.from_arrays(pa.array(ends.astype("i4")), pa.array(flat))],
+                names=["doc_id", "digest", "words"])
 
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest long, words array<int>"
+    return docs.select("doc_id", "text", text_digest().alias("digest")).mapInArrow(run, schema)
 
-def _ids(words: list[bytes], vocabulary: dict[bytes, int]) -> np.ndarray:
-    get = vocabulary.get
-    return np.array([get(w, -1) for w in words], "i4")
 
+def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists together, and where each list ends."""
+    offsets = column.offsets.to_numpy()
+    return column.values.to_numpy()[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def stretches(ends: np.ndarray) -> np.ndarray:
+    """For each word of the lists, the number of its stretch of ``STEP`` words.
+
+    Two stretches in a row make a passage. Numbers skip between lists, so that
+    no passage spans two.
+    """
+    sizes = np.diff(ends)
+    room = sizes // STEP + 2
+    place = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
+    return np.repeat(np.cumsum(room) - room, sizes) + place // STEP
 
-def _vectors(ids: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def _sums(rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums of rows with equal neighbouring keys: (keys, sums, rows in each)."""
+    cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[cuts], np.add.reduceat(rows, cuts, axis=0), np.diff(np.r_[cuts, len(keys)])
+
+
+def passages(words: np.ndarray, ends: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(first stretch, summed rows of ``table``) for each passage that holds known words."""
-    stretch = _passages(ids)
-    if not len(stretch):
-        return stretch, np.zeros((0, table.shape[1]), table.dtype)
-    cuts = np.flatnonzero(np.r_[True, stretch[1:] != stretch[:-1]])
-    sums = np.add.reduceat(table[ids[ids >= 0]], cuts, axis=0)
-    at = stretch[cuts]
+    known = np.flatnonzero(words >= 0)
+    if not len(known):
+        return known, np.zeros((0, table.shape[1]), table.dtype)
+    at, sums, _ = _sums(table[words[known]], stretches(ends)[known])
     joined = sums.copy()
     follows = np.flatnonzero(at[1:] == at[:-1] + 1)
     joined[follows] += sums[follows + 1]
     return at, joined
 
 
-def document_frequencies(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, int]:
+def document_frequencies(numbered: DataFrame, size: int) -> tuple[np.ndarray, int]:
     """How many documents hold each word, and the number of documents."""
-    size = len(vocabulary)
-
     def count(batches):
         found = np.zeros(size + 1, "i8")
         for batch in (p for b in batches for p in parts(b)):
-            for text in batch.column(0):
-                found[[vocabulary[w] for w in vocabulary.keys() & set(words_of(text.as_py()))]] += 1
+            words, ends = _lists(batch.column(0))
+            own = np.repeat(np.arange(len(ends) - 1), np.diff(ends))[words >= 0]
+            pairs = np.unique(own * size + words[words >= 0])
+            found[:size] += np.bincount(pairs % size, minlength=size)
             found[size] += batch.num_rows
         seen = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"word": seen.astype("i4"), "n": found[seen]})
 
-    rows = (docs.select("text").mapInArrow(count, "word int, n long")
+    rows = (numbered.select("words").mapInArrow(count, "word int, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).collect())
     found = np.zeros(size + 1, "i8")
     for row in rows:
@@ -124,8 +163,8 @@ def document_frequencies(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple
     return found[:size], int(found[size])
 
 
-def latent_basis(docs: DataFrame, items: list[Item], vocabulary: dict[bytes, int],
-                 idf: np.ndarray, rank: int = RANK, seed: int = 5) -> np.ndarray:
+def latent_basis(numbered: DataFrame, items: list[Item], idf: np.ndarray,
+                 rank: int = RANK, seed: int = 5) -> np.ndarray:
     """The leading right singular vectors of the TF-IDF passages, one row per word.
 
     Each task multiplies its passages A with a random matrix R and back, A'AR;
@@ -133,34 +172,33 @@ def latent_basis(docs: DataFrame, items: list[Item], vocabulary: dict[bytes, int
     benchmark's own passages get as much weight as the corpus, so that the
     space holds them whatever the corpus is about.
     """
-    size = len(vocabulary)
-    rank = min(rank, size)
+    size = len(idf)
+    rank = min(rank, int((idf > 0).sum()))
     random = np.random.default_rng(seed).standard_normal((size, rank)).astype("f4")
+    random[idf == 0] = 0
     weighted = random * idf[:, None]
 
-    def sketch(word_lists):
-        total, mass = np.zeros((size, rank), "f8"), 0.0
-        for words in word_lists:
-            ids = _ids(words, vocabulary)
-            if not (ids >= 0).any():
+    def sketch(lists):
+        total, mass = np.zeros((size, rank)), 0.0
+        for words, ends in lists:
+            known = np.flatnonzero((words >= 0) & (idf[words] > 0))
+            if not len(known):
                 continue
-            known, stretch = ids[ids >= 0], _passages(ids)
-            cuts = np.flatnonzero(np.r_[True, stretch[1:] != stretch[:-1]])
-            rows = np.add.reduceat(weighted[known], cuts, axis=0)
-            of = np.repeat(rows, np.diff(np.r_[cuts, len(known)]), axis=0) * idf[known, None]
-            np.add.at(total, known, of)
-            mass += float((idf[known] ** 2).sum())
+            own = words[known]
+            _, rows, counts = _sums(weighted[own], stretches(ends)[known])
+            order = np.argsort(own, kind="stable")
+            which, sums, _ = _sums(rows[np.repeat(np.arange(len(rows)), counts)[order]], own[order])
+            total[which] += sums * idf[which, None]
+            mass += float((idf[own] ** 2).sum())
         return total, mass
 
     def run(batches):
-        total, mass = sketch(words_of(t.as_py()) for b in batches for p in parts(b) for t in p.column(0))
+        total, mass = sketch(_lists(p.column(0)) for b in batches for p in parts(b))
         seen = np.flatnonzero(total.any(1))
-        rows = np.c_[total[seen], np.zeros(len(seen))]
-        yield pa.RecordBatch.from_pydict({
-            "word": np.r_[seen, size].astype("i4"),
-            "row": list(np.r_[rows, np.r_[np.zeros(rank), mass][None]])})
+        rows = np.r_[np.c_[total[seen], np.zeros(len(seen))], [[0.0] * rank + [mass]]]
+        yield pa.RecordBatch.from_pydict({"word": np.r_[seen, size].astype("i4"), "row": list(rows)})
 
-    summed = (docs.select("text").mapInArrow(run, "word int, row array<double>")
+    summed = (numbered.select("words").mapInArrow(run, "word int, row array<double>")
               .groupBy("word").agg(vector_to_array(Summarizer.sum(array_to_vector("row"))).alias("row"))
               .collect())
     corpus, mass = np.zeros((size, rank)), 1.0
@@ -169,9 +207,8 @@ def latent_basis(docs: DataFrame, items: list[Item], vocabulary: dict[bytes, int
             mass = max(row.row[-1], 1.0)
         else:
             corpus[row.word] = row.row[:-1]
-    own, own_mass = sketch(i.words for i in items)
-    product = corpus / mass + own / max(own_mass, 1.0)
-    product += 1e-6 * random
+    own, own_mass = sketch((np.array(i.words), np.array([0, len(i.words)])) for i in items)
+    product = corpus / mass + own / max(own_mass, 1.0) + 1e-6 * random
     core = random.T.astype("f8") @ product
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     good = values > values.max() * 1e-9
@@ -180,58 +217,69 @@ def latent_basis(docs: DataFrame, items: list[Item], vocabulary: dict[bytes, int
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.4, copied: float = 0.8,
-               paraphrased: float = 0.6, answer_words: int = 3,
-               drop: tuple[str, ...] = ()) -> DataFrame:
-    """``docs`` with ``leaks``: the benchmark items each document holds, and how much of each."""
+               paraphrased: float = 0.6, answer_words: int = 3) -> DataFrame:
+    """``(doc_id, digest, item_id, share)``: each benchmark item that a document holds."""
     benchmark = benchmark.where("item_id is not null and length(trim(text)) > 0").select("item_id", "text")
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_BYTES))
-    columns = []
-    source, docs = docs.select("text"), docs.drop("leaks")
+    found = []
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        items = [i for r in rows if (i := make_item(r.item_id, r.text)).words]
-        columns.append(f"_leaks{block}")
-        docs = _search(docs, source, items, columns[-1], least_cosine, copied, paraphrased, answer_words,
-                       drop if block == blocks - 1 else ())
-    return docs.withColumn("leaks", F.concat(*columns)).drop(*columns)
+        found.append(_search(docs, [(r.item_id, words_of(r.text)) for r in rows],
+                             least_cosine, copied, paraphrased, answer_words))
+    return reduce(DataFrame.union, found).groupBy("doc_id", "digest", "item_id").agg(F.max("share").alias("share"))
 
 
-def _search(docs, source, items, column, least_cosine, copied, paraphrased, answer_words, drop):
-    vocabulary = {w: i for i, w in enumerate(sorted({w for item in items for w in item.words}))}
-    table, queries, owner = np.zeros((0, 1), "f4"), np.zeros((0, 1), "f4"), []
+def _search(docs, texts, least_cosine, copied, paraphrased, answer_words):
+    numbers = Numbers((w, i) for i, w in enumerate(sorted({w for _, words in texts for w in words})))
+    items = [make_item(i, [numbers[w] for w in words]) for i, words in texts if words]
+    numbered, path = stage(number_texts(docs, numbers), "numbered-texts")
     if items:
-        frequency, n = document_frequencies(source, vocabulary)
-        idf = np.where(frequency > max(COMMON * n, 5), 0, np.log((1 + n) / (1 + frequency)) + 1).astype("f4")
-        if not idf.any():
-            idf[:] = 1
-        words = [w for w, i in vocabulary.items() if idf[i]]
-        idf = idf[idf > 0]
-        vocabulary = {w: i for i, w in enumerate(words)}
-        table = latent_basis(source, items, vocabulary, idf) * idf[:, None]
-        found = [_vectors(_ids(item.words, vocabulary), table)[1] for item in items]
-        owner = np.repeat(np.arange(len(items)), [len(f) for f in found])
-        queries = np.concatenate(found)
+        frequency, n = document_frequencies(numbered, len(numbers))
+        idf = (np.log((1 + n) / (1 + frequency)) + 1).astype("f4")
+        common = frequency > max(COMMON * n, 5)
+        if not common.all():
+            idf[common] = 0
+        table = latent_basis(numbered, items, idf) * idf[:, None]
+        own = [passages(np.array(i.words), np.array([0, len(i.words)]), table)[1] for i in items]
+        owner = np.repeat(np.arange(len(items)), [len(o) for o in own])
+        queries = np.concatenate(own)
         queries = (queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)).T.copy()
 
-    def leaks(text):
-        words = words_of(text)
-        at, vectors = _vectors(_ids(words, vocabulary), table)
-        if not len(at):
-            return []
-        near = vectors @ queries >= least_cosine * np.linalg.norm(vectors, axis=1, keepdims=True)
-        best = {}
-        for passage, query in zip(*np.nonzero(near)):
+    def leaks(words, ends):
+        at, vectors = passages(words, ends, table)
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        near = np.nonzero((vectors @ queries >= least_cosine * lengths) & (lengths > 1e-6))
+        room = np.diff(ends) // STEP + 2
+        begins = np.cumsum(room) - room
+        seen = set()
+        for passage, query in zip(*(n.tolist() for n in near)):
+            doc = int(np.searchsorted(begins, at[passage], "right")) - 1
             item = items[owner[query]]
-            start, reach = int(at[passage]) * STEP, len(item.words)
-            span = words[max(0, start - reach):start + 2 * STEP + reach]
-            share = is_leak(item, span, copied, paraphrased, answer_words)
-            if share and share > best.get(item.item_id, 0):
-                best[item.item_id] = share
-        return [{"item_id": i, "share": s} for i, s in sorted(best.items())]
-
-    def make():
-        return lambda batch: {column: [leaks(t.as_py()) for t in batch.column("text")] if items
-                              else [[]] * batch.num_rows}
-
-    return annotate(docs, f"{column} array<struct<item_id: long, share: double>>", make, drop)
+            if (doc, item.item_id) in seen:
+                continue
+            start, reach = ends[doc] + (at[passage] - begins[doc]) * STEP, len(item.words)
+            span = words[max(ends[doc], start - reach):min(ends[doc + 1], start + 2 * STEP + reach)]
+            if share := leaked_share(item, span[span >= 0].tolist(), copied, paraphrased, answer_words):
+                seen.add((doc, item.item_id))
+                yield doc, item.item_id, share
+
+    def run(batches):
+        for batch in (p for b in batches for p in parts(b)):
+            found = list(leaks(*_lists(batch.column("words")))) if items else []
+            which, ids, shares = zip(*found) if found else ((), (), ())
+            rows = batch.select(["doc_id", "digest"]).take(pa.array(which, "i4"))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, "i8"), pa.array(shares, "f8")],
+                                             names=["doc_id", "digest", "item_id", "share"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    leaked, _ = stage(numbered.mapInArrow(run, f"doc_id {kind}, digest long, item_id long, share double"), "leaks")
+    remove_staged(docs.sparkSession, path)
+    return leaked
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item."""
+    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
+    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_digest() == F.col("_digest")),
+                     "left_anti")

@@ -30,8 +30,8 @@ def piece_model() -> str:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document and benchmark item that it holds, with the share of the item."""
-    found = decontaminate.find_leaks(texts(spark, data_dir), table(spark, data_dir, "benchmark"), drop=("text",))
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    return (decontaminate.find_leaks(texts(spark, data_dir), table(spark, data_dir, "benchmark"))
+            .select("doc_id", "item_id", "share"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

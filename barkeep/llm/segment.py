@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame
 from barkeep.llm.rows import annotate
 
 SPACED = re.compile(r"\n[^ \n]*| +[^ \n]*")
-EDGE_LIMIT = 8_000_000
+EDGE_LIMIT = 5_000_000
+NEW_WORDS = 15_000
 END = -1
 
 
@@ -106,7 +107,7 @@ class Lattices:
     bytes) and ``to`` the next node.
     """
 
-    FIELDS = (("upto", "f8"), ("chance", "f8"), ("piece", "i4"), ("to", "i4"))
+    FIELDS = (("upto", "f4"), ("chance", "f8"), ("piece", "i4"), ("to", "i4"))
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -117,9 +118,12 @@ class Lattices:
         for name, kind in self.FIELDS:
             setattr(self, name, np.zeros(0, kind))
 
-    def add(self, units: list[str]) -> None:
-        """Build the lattices of new words together."""
-        words, units = units, [u if u[:1] == "\n" else " " + u for u in units]
+    def build(self, words: list[str], base: int):
+        """The lattices of new words, their first node numbered ``base``.
+
+        Returns the number of edges up to each node's last, and the table's columns.
+        """
+        units = [w if w[:1] == "\n" else " " + w for w in words]
         vocabulary, sizes = self.vocabulary, np.array([len(u) for u in units])
         text = np.frombuffer("".join(units).encode("utf-32-le"), "<u4").astype("i8")
         ends, n = np.cumsum(sizes), len(text)
@@ -163,12 +167,21 @@ class Lattices:
         upto = sums - np.repeat(np.r_[0, sums[last[:-1] - 1]], counts)
         upto[last - 1] = 1.0
         chance[(last - 1)[counts == 1]] = 1.0
-        base, edges = len(self.first) - 1, len(self.upto)
         self.starts.update(zip(words, (base + ends - sizes).tolist()))
-        self.first = np.r_[self.first, edges + last]
-        new = (upto, chance, piece, np.where(target == n, END, target + base))
-        for (name, kind), values in zip(self.FIELDS, new):
-            setattr(self, name, np.concatenate([getattr(self, name), values.astype(kind)]))
+        columns = (upto, chance, piece, np.where(target == n, END, target + base))
+        return last, [c.astype(kind) for c, (_, kind) in zip(columns, self.FIELDS)]
+
+    def extend(self, words: list[str]) -> None:
+        """Add new words to the table, a bounded number at a time."""
+        base, edges, firsts, blocks = len(self.first) - 1, len(self.upto), [self.first], []
+        for start in range(0, len(words), NEW_WORDS):
+            last, block = self.build(words[start:start + NEW_WORDS], base)
+            firsts.append(edges + last)
+            blocks.append(block)
+            base, edges = base + len(last), edges + int(last[-1])
+        self.first = np.concatenate(firsts)
+        for i, (name, _) in enumerate(self.FIELDS):
+            setattr(self, name, np.concatenate([getattr(self, name), *(b[i] for b in blocks)]))
 
     def nodes(self, texts: list[str]) -> list[np.ndarray]:
         """The first node of each word of each text."""
@@ -178,7 +191,7 @@ class Lattices:
             found.append(np.fromiter(map(get, words), "i8", len(words)))
         if new := self.starts.new:
             self.starts.new = []
-            self.add(new)
+            self.extend(new)
             placed = np.array([get(w) for w in new])
             for nodes in found:
                 unknown = nodes < 0
