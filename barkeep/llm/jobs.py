@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.llm import decontaminate, lines, pii, quality, secrets, segment, simhash, toxicity
+from barkeep.llm import (decontaminate, lines, neighbours, pii, quality, secrets, segment, simhash, substrings,
+                         toxicity)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,6 +61,11 @@ def sample_segmentations(spark: SparkSession, data_dir: str, model_path: str | N
     return segment.encode(texts(spark, data_dir), model_path or piece_model(), samples=2, drop=("text",))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity; a fifth of the ids is held out of training."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
@@ -89,6 +95,12 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
                         describe(F.col("personal")).alias("spans"))
 
 
+def remove_shared_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much lies in 50-byte strings of earlier ones, and a digest of the rest."""
+    return substrings.remove_shared_strings(texts(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight, and whether the sample keeps it."""
     return quality.resample(texts(spark, data_dir), table(spark, data_dir, "labels"), drop=("text",))
