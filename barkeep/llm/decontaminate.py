@@ -244,12 +244,16 @@ def _search(docs, texts, least_cosine, copied, paraphrased, answer_words):
         own = [passages(np.array(i.words), np.array([0, len(i.words)]), table)[1] for i in items]
         owner = np.repeat(np.arange(len(items)), [len(o) for o in own])
         queries = np.concatenate(own)
-        queries = (queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)).T.copy()
+        weights = np.maximum(np.linalg.norm(queries, axis=1), 1e-9)
+        queries = (queries / weights[:, None]).T.copy()
+        # Last, for -1: words that don't tell items apart are as good as unknown in a passage.
+        rare = np.r_[np.where(idf > 0, np.arange(len(idf)), -1), -1]
 
     def leaks(words, ends):
-        at, vectors = passages(words, ends, table)
-        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-        near = np.nonzero((vectors @ queries >= least_cosine * lengths) & (lengths > 1e-6))
+        at, vectors = passages(rare[words], ends, table)
+        # Near in direction, and with enough of the item's own weight to hold a large part of it.
+        lengths = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), weights)
+        near = np.nonzero(vectors @ queries >= least_cosine * lengths)
         room = np.diff(ends) // STEP + 2
         begins = np.cumsum(room) - room
         seen = set()

@@ -11,8 +11,8 @@ Sending every position through a shuffle would cost many times the input.
 Consecutive strings are therefore grouped into runs that share their smallest
 16-byte bucket, which depends on their content alone. A run travels as one entry:
 its smallest bucket, a name for all its strings, and its place. Runs with equal
-names are settled at once; where runs agree on the bucket but not on all strings,
-and only there, the strings are compared one by one. Entries travel in packed
+names are settled at once; where runs agree on the bucket and on 16 bytes beside it
+but not on all strings, and only there, the strings are compared one by one. Entries travel in packed
 columns, and each task first settles what its own documents decide, so a string
 that is everywhere stays cheap.
 
@@ -37,6 +37,7 @@ from barkeep.session import stage
 LENGTH = 50
 GRAM = 16
 SHARE_BYTES = 12 << 20
+REPEATED = 1 << 16
 LAST = np.iinfo("i8").max
 
 
@@ -96,12 +97,25 @@ def _tag(data: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(data, digest_size=2).digest(), "big")
 
 
+def _sides(grams, least, first, last) -> np.ndarray:
+    """A byte each for the 16 bytes before and after a run's smallest bucket.
+
+    Two 50-byte strings with that bucket in common also share one of these
+    sides. Where the bucket occurs more than once, ``REPEATED`` is set instead.
+    """
+    window = np.arange(LENGTH - GRAM + 1)
+    left = first + (grams[first[:, None] + window] == least[:, None]).argmax(1)
+    right = last + window[-1] - (grams[last[:, None] + window[::-1]] == least[:, None]).argmax(1)
+    before, after = (grams[np.clip(left + step, 0, len(grams) - 1)] & np.uint64(255) for step in (-GRAM, GRAM))
+    return np.where(left == right, before | after << np.uint64(8), REPEATED).astype("i8")
+
+
 def runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """(text, start, strings, smallest bucket, name) of each run in some texts."""
+    """(text, start, strings, smallest bucket, name, sides) of each run in some texts."""
     sizes = np.array([len(t) for t in texts])
     data = b"".join(texts)
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, k) for k in ("i8", "i8", "i8", "u8", "u8"))
+        return tuple(np.zeros(0, k) for k in ("i8", "i8", "i8", "u8", "u8", "i8"))
     ends = np.cumsum(sizes)
     grams, strings = string_names(data)
     least = smallest(grams, LENGTH - GRAM + 1)
@@ -115,24 +129,42 @@ def runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     mixed *= (mixed >> np.uint64(32)) | np.uint64(1)
     names = np.add.reduceat(mixed, cuts) + counts.astype("u8")
     good = inside[cuts]
-    text = own[cuts[good]]
-    return text, cuts[good] - (ends - sizes)[text], counts[good], least[cuts[good]], names[good]
+    cuts, counts, names = cuts[good], counts[good], names[good]
+    text, bucket = own[cuts], least[cuts]
+    sides = _sides(grams, bucket, cuts, cuts + counts - 1)
+    return text, cuts - (ends - sizes)[text], counts, bucket, names, sides
+
+
+def _disputed(bucket, side, name, doc) -> np.ndarray:
+    """Which runs share bucket and side with a run of another name, in more than one document."""
+    order = np.lexsort((name, side, bucket))
+    bucket, side, name, doc = bucket[order], side[order], name[order], doc[order]
+    new = np.r_[True, (bucket[1:] != bucket[:-1]) | (side[1:] != side[:-1])]
+    starts = np.flatnonzero(new)
+    several = np.add.reduceat(new | np.r_[True, name[1:] != name[:-1]], starts, dtype="i8") > 1
+    shared = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
+    result = np.zeros(len(order), bool)
+    result[order] = (several & shared)[np.cumsum(new) - 1]
+    return result
 
 
-def settle(bucket, name, doc):
-    """For runs from some documents: which are in an earlier one, and which need a closer look."""
+def settle(bucket, name, doc, sides=None):
+    """For runs from some documents: 1 for those in an earlier one, 2 for those that need a closer look."""
     order = np.lexsort((doc, name, bucket))
-    bucket, name, doc = bucket[order], name[order], doc[order]
-    new_bucket = np.r_[True, bucket[1:] != bucket[:-1]]
-    new_name = new_bucket | np.r_[True, name[1:] != name[:-1]]
-    group, same = np.cumsum(new_bucket) - 1, np.cumsum(new_name) - 1
-    earlier = doc > doc[new_name][same]
-    starts = np.flatnonzero(new_bucket)
-    several = np.add.reduceat(new_name, starts, dtype="i8") > 1
-    shared = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
-    result = np.zeros(len(order), "i1")
-    result[order] = np.where(earlier, 1, np.where((several & shared)[group], 2, 0))
-    return result
+    own, named, by = bucket[order], name[order], doc[order]
+    new = np.r_[True, (own[1:] != own[:-1]) | (named[1:] != named[:-1])]
+    earlier = np.zeros(len(order), bool)
+    earlier[order] = by > by[new][np.cumsum(new) - 1]
+    if sides is None:
+        return earlier.astype("i1")
+    open_ = _disputed(bucket, np.zeros(len(doc), "i1"), name, doc)
+    at = np.flatnonzero(open_)
+    if len(at):
+        repeated = np.isin(bucket[at], bucket[at][sides[at] == REPEATED])
+        args = bucket[at], name[at], doc[at]
+        open_[at] = (repeated | _disputed(args[0], sides[at] & 255, *args[1:])
+                     | _disputed(args[0], sides[at] >> 8, *args[1:]))
+    return np.where(earlier, 1, np.where(open_, 2, 0)).astype("i1")
 
 
 def _ids(column) -> np.ndarray:
@@ -144,12 +176,12 @@ def remove_shared_strings(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     size = max(1, math.ceil(total / SHARE_BYTES))
-    columns = ("bucket", "name", "doc", "tag", "start", "count")
+    columns = ("bucket", "name", "sides", "doc", "tag", "start", "count")
 
     def find_runs(batches):
         for batch in (p for b in batches for p in parts(b)):
             texts = [t.as_py().encode() for t in batch.column("text")]
-            text, start, count, bucket, name = runs(texts)
+            text, start, count, bucket, name, sides = runs(texts)
             if not len(text):
                 continue
             doc = _ids(batch.column("doc_id"))[text]
@@ -157,7 +189,8 @@ def remove_shared_strings(docs: DataFrame) -> DataFrame:
             # Copies within these documents are settled here; they travel only to their document's part.
             known = settle(bucket, name, doc) == 1
             part = np.where(known, _spread(doc, size), (bucket % np.uint64(size)).astype("i8"))
-            yield _packed(part, {"bucket": bucket.view("i8") * ~known, "name": name.view("i8") * ~known, "doc": doc,
+            yield _packed(part, {"bucket": bucket.view("i8") * ~known, "name": name.view("i8") * ~known,
+                                 "sides": sides * ~known, "doc": doc,
                                  "tag": tag, "start": start, "count": np.where(known, -count, count)}, size)
 
     def compare_runs(key, table):
@@ -165,7 +198,7 @@ def remove_shared_strings(docs: DataFrame) -> DataFrame:
         state = np.ones(len(data["doc"]), "i1")
         open_ = data["count"] > 0
         if open_.any():
-            state[open_] = settle(data["bucket"][open_], data["name"][open_], data["doc"][open_])
+            state[open_] = settle(*(data[c][open_] for c in ("bucket", "name", "doc", "sides")))
         found = state > 0
         count = np.abs(data["count"][found]) * np.where(state[found] == 2, -1, 1)
         batch = _packed(_spread(data["doc"][found], size), {
