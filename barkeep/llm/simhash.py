@@ -119,9 +119,11 @@ def links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(doc_id, digest, fingerprint, component_id)`` for each document.
+    """``(doc_id, digest, fingerprint, component, component_id)`` for each document.
 
-    ``component_id`` is the smallest ``doc_id`` reachable over links.
+    ``component`` is the smallest fingerprint reachable over links and
+    ``component_id`` the smallest ``doc_id``. Where rows repeat an id, two
+    components can share theirs.
     """
     marks, _ = stage(fingerprints(docs, shingle_words), "fingerprints")
     distinct, _ = stage(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")),
@@ -130,14 +132,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     labelled = distinct.join(nodes, "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label"))
     ids = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    return marks.join(labelled.join(ids, "label").select("fingerprint", "component_id"), "fingerprint") \
-        .select("doc_id", "digest", "fingerprint", "component_id")
+    return marks.join(labelled.join(ids, "label").select(
+        "fingerprint", F.col("label").alias("component"), "component_id"), "fingerprint") \
+        .select("doc_id", "digest", "fingerprint", "component", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one row left of each group of near duplicates: the one with the smallest id."""
     found = near_duplicates(docs, shingle_words, max_bits)
-    keep = (found.groupBy("component_id")
+    keep = (found.groupBy("component")
             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("k"))
             .select(F.col("k.doc_id").alias("_id"), F.col("k.digest").alias("_digest")))
     kept = docs.withColumn("_digest", text_digest()).alias("d").join(

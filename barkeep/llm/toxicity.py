@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,7 +138,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     rows.sort(key=lambda r: (r.doc_id, r.text or ""))
     texts, toxic = [r.text for r in rows], np.array([r.toxic == 1 for r in rows], bool)
     # One half trains the dictionaries, the other the curve: on their own words dictionaries look too good.
-    half = np.arange(len(texts)) % 2 == 0
+    half = np.array([xxhash.xxh32_intdigest(t or "") % 2 == 0 for t in texts], bool)
     trial = train_dictionaries([t for t, h in zip(texts, half) if h], toxic[half], 5.0).differences()
     weights = calibrate(np.array([features(t, trial) for t, h in zip(texts, half) if not h]).reshape(-1, MOST + 1),
                         toxic[~half])
