@@ -64,4 +64,5 @@ def export_result_csv(df: DataFrame, path: str) -> None:
 
     NULL cells are empty. The folder's previous contents are replaced.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))

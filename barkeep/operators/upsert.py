@@ -25,6 +25,10 @@ from barkeep.sources.tables import with_partition_columns, write_price_layout
 KEY = ["ticker", "date"]
 
 
+# Tasks that share the write of one day's bars.
+SPREAD = 16
+
+
 def latest_wins(bars: DataFrame, order_cols: list[str], key: list[str] = KEY) -> DataFrame:
     """One row per key: the row with the greatest ``order_cols`` struct."""
     others = [c for c in bars.columns if c not in key]
@@ -94,14 +98,19 @@ def apply_bar_versions(candidates: DataFrame, order_cols: list[str], table_path:
     both = (stored_touched.withColumn("_from_batch", F.lit(False))
             .unionByName(batch.select(*cols).withColumn("_from_batch", F.lit(True)))
             .withColumn("_stored", ~F.col("_from_batch")))
-    merged = latest_wins(both, order_cols + ["_stored"]).drop("_stored")
-    # Materialise before rewriting the partitions it was read from.
-    merged, merged_dir = stage(merged, "merged")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (merged.drop("_from_batch").repartition(n, "date").write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy("date").parquet(versions_path))
-    changed = merged.where(F.col("_from_batch"))
-    write_price_layout(changed.select(*BARS_COLUMNS), table_path, fmt=fmt, replace="touched")
-    remove_staged(spark, batch_dir)
-    remove_staged(spark, merged_dir)
+    merged_dir = None
+    try:
+        # Materialise before rewriting the partitions it was read from.
+        merged, merged_dir = stage(latest_wins(both, order_cols + ["_stored"]).drop("_stored"), "merged")
+        # The table comes first: if a load stops between the two writes, its
+        # bars are still newer than the version store, and a rerun writes them.
+        changed = merged.where(F.col("_from_batch"))
+        write_price_layout(changed.select(*BARS_COLUMNS), table_path, fmt=fmt, replace="touched")
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (merged.drop("_from_batch").repartition(n, "date", F.pmod(F.xxhash64("ticker"), F.lit(SPREAD)))
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("date").parquet(versions_path))
+    finally:
+        remove_staged(spark, batch_dir)
+        if merged_dir:
+            remove_staged(spark, merged_dir)

@@ -13,6 +13,7 @@ Default parameters are the ones the analyses were specified with: an
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -374,7 +375,13 @@ def backfill_history_stream(spark: SparkSession, data_dir: str, table_path: str,
                                    f"{work_dir}/versions", f"{work_dir}/checkpoint",
                                    BACKFILL_START, BACKFILL_END, table_name=table_name)
     query.awaitTermination()
-    return spark.read.parquet(f"{work_dir}/versions").select(*BARS_COLUMNS)
+    schema = tables.read_prices(spark, data_dir).select("ticker", "date").schema
+    try:
+        loaded = spark.read.schema(schema).parquet(f"{work_dir}/versions")
+    except AnalysisException:  # no payload held a bar, so nothing was written
+        loaded = spark.createDataFrame([], schema)
+    return (tables.read_price_layout(spark, table_path, fmt="parquet")
+            .join(loaded, ["ticker", "date"], "left_semi").select(*BARS_COLUMNS))
 
 
 def stream_payload_status(spark: SparkSession, data_dir: str) -> DataFrame:

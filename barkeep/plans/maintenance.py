@@ -33,7 +33,7 @@ def materialize_indicators(prices: DataFrame, path: str) -> None:
     cols = ["ticker", "date", "year", "close", "prev_close", "daily_return", "sma_7",
             "sma_20", "vol_20", "peak", "drawdown", "max_drawdown"]
     n = int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (ind.select(*cols).repartition(n, "year").sortWithinPartitions("ticker", "date")
+    (ind.select(*cols).repartition(n, "year", F.pmod(F.xxhash64("ticker"), F.lit(16))).sortWithinPartitions("ticker", "date")
         .write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy("year").parquet(path))
 

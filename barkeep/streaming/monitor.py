@@ -44,7 +44,7 @@ def update_status(batch: DataFrame, seen_path: str, status_path: str) -> None:
     new = st.join(seen_days.select("fetch_date", "payload_id"), on=["fetch_date", "payload_id"],
                   how="left_anti")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (new.select("payload_id", "status", "ticker", "fetch_date").repartition(n, "fetch_date")
+    (new.select("payload_id", "status", "ticker", "fetch_date").repartition(n, "fetch_date", F.pmod("payload_id", F.lit(16)))
         .write.mode("append").partitionBy("fetch_date").parquet(seen_path))
     touched = _read_or_empty(spark, seen_path, _SEEN_SCHEMA).where(F.col("fetch_date").isin(days))
     counts = touched.groupBy("fetch_date", "status").agg(
