@@ -21,10 +21,10 @@ import math
 import string
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -37,6 +37,8 @@ BLOCK_BYTES = 500_000
 STEP = 16
 RANK = 64
 COMMON = 0.1
+MARKS = 2048
+TABLE_CELLS = 1 << 25
 _PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -48,15 +50,19 @@ class Item:
     bits: dict[int, int]
 
 
-class Numbers(dict):
-    """The benchmark's words by number; any other word is -1."""
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-case words of all texts together, and where each text ends. Some may be empty."""
+    lower = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
+    _, offsets, data = lower.buffers()
+    clean = pa.py_buffer(data.to_pybytes().translate(_PUNCTUATION) if data else b"")
+    found = pc.ascii_split_whitespace(
+        pa.Array.from_buffers(pa.string(), len(lower), [None, offsets, clean], offset=lower.offset))
+    return found.flatten(), np.r_[0, np.cumsum(pc.list_value_length(found).to_numpy(zero_copy_only=False))]
 
-    def __missing__(self, word: bytes) -> int:
-        return -1
 
-
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode().translate(_PUNCTUATION).split()
+def numbers_of(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Each word's place in the vocabulary; any other word is -1."""
+    return pc.index_in(words, value_set=vocabulary).fill_null(-1).to_numpy(zero_copy_only=False)
 
 
 def make_item(item_id: int, words: list[int]) -> Item:
@@ -89,17 +95,14 @@ def leaked_share(item: Item, words: list[int], copied: float, paraphrased: float
     return None
 
 
-def number_texts(docs: DataFrame, numbers: Numbers) -> DataFrame:
+def number_texts(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
     """``(doc_id, digest, words)``: each whole text as numbers of benchmark words, others -1."""
     def run(batches):
-        get = numbers.__getitem__
         for batch in (p for b in batches for p in parts(b)):
-            found = [words_of(t.as_py()) for t in batch.column("text")]
-            ends = np.cumsum([0, *map(len, found)])
-            flat = np.fromiter(map(get, chain.from_iterable(found)), "i4", int(ends[-1]))
+            words, ends = words_of(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("digest"),
-                 pa.ListArray.from_arrays(pa.array(ends.astype("i4")), pa.array(flat))],
+                 pa.ListArray.from_arrays(pa.array(ends.astype("i4")), pa.array(numbers_of(words, vocabulary)))],
                 names=["doc_id", "digest", "words"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest long, words array<int>"
@@ -148,10 +151,14 @@ def document_frequencies(numbered: DataFrame, size: int) -> tuple[np.ndarray, in
         found = np.zeros(size + 1, "i8")
         for batch in (p for b in batches for p in parts(b)):
             words, ends = _lists(batch.column(0))
-            own = np.repeat(np.arange(len(ends) - 1), np.diff(ends))[words >= 0]
-            pairs = np.unique(own * size + words[words >= 0])
-            found[:size] += np.bincount(pairs % size, minlength=size)
             found[size] += batch.num_rows
+            rows = max(1, TABLE_CELLS // size)
+            for start in range(0, batch.num_rows, rows):
+                cuts = ends[start:start + rows + 1]
+                own, part = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts)), words[cuts[0]:cuts[-1]]
+                held = np.zeros((len(cuts) - 1, size), bool)
+                held[own[part >= 0], part[part >= 0]] = True
+                found[:size] += held.sum(0)
         seen = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"word": seen.astype("i4"), "n": found[seen]})
 
@@ -216,6 +223,27 @@ def latent_basis(numbered: DataFrame, items: list[Item], idf: np.ndarray,
     return left.astype("f4")
 
 
+def shared_words(marks: np.ndarray, owners: np.ndarray, words: np.ndarray, begins: np.ndarray,
+                 ends: np.ndarray) -> np.ndarray:
+    """At most how many words of each span ``begins:ends`` its item can share.
+
+    ``marks`` has a row for each item with the hashed words it holds, so the
+    number is never too low.
+    """
+    hashed = np.where(words >= 0, words % MARKS, MARKS)
+    sizes, found = ends - begins, np.zeros(len(begins), "i8")
+    upto = np.r_[0, np.cumsum(sizes)]
+    start = 0
+    while start < len(begins):
+        stop = max(start + 1, int(np.searchsorted(upto, upto[start] + TABLE_CELLS // 8, "right")) - 1)
+        own, size = slice(start, stop), sizes[start:stop]
+        at = np.repeat(begins[own] - upto[own], size) + np.arange(upto[start], upto[stop])
+        found[own] = np.add.reduceat(marks[np.repeat(owners[own], size), hashed[at]], upto[own] - upto[start],
+                                     dtype="i8")
+        start = stop
+    return found
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.4, copied: float = 0.8,
                paraphrased: float = 0.6, answer_words: int = 3) -> DataFrame:
     """``(doc_id, digest, item_id, share)``: each benchmark item that a document holds."""
@@ -225,17 +253,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.4,
     found = []
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found.append(_search(docs, [(r.item_id, words_of(r.text)) for r in rows],
+        found.append(_search(docs, [r.item_id for r in rows], pa.array([r.text for r in rows], pa.string()),
                              least_cosine, copied, paraphrased, answer_words))
     return reduce(DataFrame.union, found).groupBy("doc_id", "digest", "item_id").agg(F.max("share").alias("share"))
 
 
-def _search(docs, texts, least_cosine, copied, paraphrased, answer_words):
-    numbers = Numbers((w, i) for i, w in enumerate(sorted({w for _, words in texts for w in words})))
-    items = [make_item(i, [numbers[w] for w in words]) for i, words in texts if words]
-    numbered, path = stage(number_texts(docs, numbers), "numbered-texts")
+def _search(docs, ids, texts, least_cosine, copied, paraphrased, answer_words):
+    words, ends = words_of(texts)
+    vocabulary = pa.array(sorted(set(words.to_pylist()) - {""}), pa.string())
+    numbers = np.split(numbers_of(words, vocabulary), ends[1:-1])
+    items = [make_item(i, n[n >= 0].tolist()) for i, n in zip(ids, numbers) if (n >= 0).any()]
+    numbered, path = stage(number_texts(docs, vocabulary), "numbered-texts")
     if items:
-        frequency, n = document_frequencies(numbered, len(numbers))
+        frequency, n = document_frequencies(numbered, len(vocabulary))
         idf = (np.log((1 + n) / (1 + frequency)) + 1).astype("f4")
         common = frequency > max(COMMON * n, 5)
         if not common.all():
@@ -248,25 +278,33 @@ def _search(docs, texts, least_cosine, copied, paraphrased, answer_words):
         queries = (queries / weights[:, None]).T.copy()
         # Last, for -1: words that don't tell items apart are as good as unknown in a passage.
         rare = np.r_[np.where(idf > 0, np.arange(len(idf)), -1), -1]
+        reach = np.array([len(i.words) for i in items])
+        marks = np.zeros((len(items), MARKS + 1), bool)
+        for number, item in enumerate(items):
+            marks[number, np.array(item.words) % MARKS] = True
 
     def leaks(words, ends):
         at, vectors = passages(rare[words], ends, table)
         # Near in direction, and with enough of the item's own weight to hold a large part of it.
-        lengths = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), weights)
-        near = np.nonzero(vectors @ queries >= least_cosine * lengths)
+        cosines = vectors @ queries
+        passage, query = np.nonzero(cosines >= least_cosine * weights)
+        near = cosines[passage, query] >= least_cosine * np.linalg.norm(vectors, axis=1)[passage]
+        passage, owners = passage[near], owner[query[near]]
         room = np.diff(ends) // STEP + 2
         begins = np.cumsum(room) - room
+        doc = np.searchsorted(begins, at[passage], "right") - 1
+        start = ends[doc] + (at[passage] - begins[doc]) * STEP
+        low = np.maximum(ends[doc], start - reach[owners])
+        high = np.minimum(ends[doc + 1], start + 2 * STEP + reach[owners])
+        enough = shared_words(marks, owners, words, low, high) >= min(copied, paraphrased) * reach[owners] - 1e-6
         seen = set()
-        for passage, query in zip(*(n.tolist() for n in near)):
-            doc = int(np.searchsorted(begins, at[passage], "right")) - 1
-            item = items[owner[query]]
-            if (doc, item.item_id) in seen:
+        for own, number, first, last in zip(*(c[enough].tolist() for c in (doc, owners, low, high))):
+            if (own, number) in seen:
                 continue
-            start, reach = ends[doc] + (at[passage] - begins[doc]) * STEP, len(item.words)
-            span = words[max(ends[doc], start - reach):min(ends[doc + 1], start + 2 * STEP + reach)]
-            if share := leaked_share(item, span[span >= 0].tolist(), copied, paraphrased, answer_words):
-                seen.add((doc, item.item_id))
-                yield doc, item.item_id, share
+            span = words[first:last]
+            if share := leaked_share(items[number], span[span >= 0].tolist(), copied, paraphrased, answer_words):
+                seen.add((own, number))
+                yield own, items[number].item_id, share
 
     def run(batches):
         for batch in (p for b in batches for p in parts(b)):
