@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from barkeep.llm.rows import annotate
 
 SPACED = re.compile(r"\n[^ \n]*| +[^ \n]*")
-EDGE_LIMIT = 12_000_000
+EDGE_LIMIT = 5_000_000
 NEW_WORDS = 15_000
 END = -1
 
@@ -101,7 +101,7 @@ class Words(dict):
 class Lattices:
     """The lattices of the words met so far: a node for each character, and a table of edges.
 
-    A node's edges stand together, likeliest first: ``upto`` is their
+    A node's edges stand together, longest piece first: ``upto`` is their
     cumulative probability, ``chance`` their own, ``piece`` the piece's id
     (or minus one minus the code point of a character that is written as
     bytes) and ``to`` the next node.
@@ -111,6 +111,11 @@ class Lattices:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        # The state that each ASCII character leads to; others are looked up by key.
+        self.by_character = np.full((len(vocabulary.piece), 128), -1, "i4")
+        own = vocabulary.keys & 0x1FFFFF
+        plain = own < 127
+        self.by_character[vocabulary.keys[plain] >> 21, own[plain]] = vocabulary.to[plain]
         self.clear()
 
     def clear(self):
@@ -124,53 +129,74 @@ class Lattices:
         Returns the number of edges up to each node's last, and the table's columns.
         """
         units = [w if w[:1] == "\n" else " " + w for w in words]
-        vocabulary, sizes = self.vocabulary, np.array([len(u) for u in units])
+        sizes = np.array([len(u) for u in units])
         text = np.frombuffer("".join(units).encode("utf-32-le"), "<u4").astype("i8")
         ends, n = np.cumsum(sizes), len(text)
         left = np.repeat(ends, sizes) - np.arange(n)
-        at, state, found, depth = np.arange(n), np.zeros(n, "i8"), [], 0
-        while len(at):
-            key = state << 21 | text[at + depth]
-            hit = np.minimum(np.searchsorted(vocabulary.keys, key), len(vocabulary.keys) - 1)
-            known = vocabulary.keys[hit] == key
-            at, state, depth = at[known], vocabulary.to[hit[known]], depth + 1
-            own = vocabulary.piece[state] >= 0
-            found.append((at[own], vocabulary.piece[state[own]], vocabulary.score[state[own]],
-                          np.full(int(own.sum()), depth)))
-            on = left[at] > depth
-            at, state = at[on], state[on]
-        covered = np.zeros(n, bool)
-        for places, *_ in found:
-            covered[places] = True
-        bare = np.flatnonzero(~covered)
-        found.append((bare, -1 - text[bare], np.full(len(bare), -12.0), np.ones(len(bare), "i8")))
-        at, piece, score, length = (np.concatenate(c) for c in zip(*found))
-        order = np.argsort(left[at] * n + at, kind="stable")
-        at, piece, score, length = at[order], piece[order], score[order], length[order]
-        target = np.where(left[at] == length, n, at + length)
-        total, value = np.zeros(n + 1), np.empty(len(at))
-        steps = np.flatnonzero(np.r_[True, np.diff(left[at]) != 0, True])
-        for low, high in zip(steps[:-1], steps[1:]):
-            own, scores = at[low:high], score[low:high] + total[target[low:high]]
-            cuts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+        found, counts = self._pieces_at(text, left), np.zeros(n, "i8")
+        for places, _ in found:
+            counts[places] += 1
+        bare = np.flatnonzero(counts == 0)
+        counts[bare] = 1
+
+        # Nodes are numbered by their distance from the word's end, so that those behind come first.
+        order = np.argsort(left.astype("u2") if len(left) and left.max() < 1 << 16 else left, kind="stable")
+        rank = np.empty(n + 1, "i8")
+        rank[order] = np.arange(n)
+        counts = counts[order]
+        last = np.cumsum(counts)
+        free = (last - counts)[rank[:-1]]
+        piece, score = np.empty(int(last[-1]), "i4"), np.full(int(last[-1]), -12.0)
+        target = np.empty(len(piece), "i8")
+        vocabulary = self.vocabulary
+        for length in range(len(found), 0, -1):  # longer pieces are mostly likelier
+            places, state = found[length - 1]
+            slots = free[places]
+            free[places] += 1
+            piece[slots], score[slots] = vocabulary.piece[state], vocabulary.score[state]
+            target[slots] = np.where(left[places] == length, n, rank[places + length])
+        piece[free[bare]] = -1 - text[bare]
+        target[free[bare]] = np.where(left[bare] == 1, n, rank[bare + 1])
+
+        total, value = np.zeros(n + 1), np.empty(len(piece))
+        steps = np.r_[0, np.cumsum(np.bincount(left)[1:])]
+        starts = np.r_[0, last]
+        for begin, end in zip(steps[:-1], steps[1:]):
+            low, high = starts[begin], starts[end]
+            scores, cuts = score[low:high] + total[target[low:high]], starts[begin:end] - low
             top = np.maximum.reduceat(scores, cuts)
-            counts = np.diff(np.r_[cuts, high - low])
-            sums = np.add.reduceat(np.exp(scores - np.repeat(top, counts)), cuts)
-            total[own[cuts]] = top + np.log(sums)
+            sums = np.add.reduceat(np.exp(scores - np.repeat(top, counts[begin:end])), cuts)
+            total[begin:end] = top + np.log(sums)
             value[low:high] = scores
-        chance = np.exp(value - total[at])
-        order = np.lexsort((-chance, at))
-        at, piece, chance, target = at[order], piece[order], chance[order], target[order]
-        counts = np.bincount(at, minlength=n)
-        last = np.cumsum(counts)
+        chance = np.exp(value - np.repeat(total[:-1], counts))
         sums = np.cumsum(chance)
         upto = sums - np.repeat(np.r_[0, sums[last[:-1] - 1]], counts)
         upto[last - 1] = 1.0
         chance[(last - 1)[counts == 1]] = 1.0
-        self.starts.update(zip(words, (base + ends - sizes).tolist()))
+        self.starts.update(zip(words, (base + rank[ends - sizes]).tolist()))
         columns = (upto, chance, piece, np.where(target == n, END, target + base))
         return last, [c.astype(kind) for c, (_, kind) in zip(columns, self.FIELDS)]
 
+    def _pieces_at(self, text: np.ndarray, left: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 1, the places where a piece of that length begins, and its state."""
+        vocabulary, found, depth = self.vocabulary, [], 0
+        at, state = np.arange(len(text)), np.zeros(len(text), "i8")
+        while len(at):
+            character = text[at + depth]
+            following = self.by_character[state, np.minimum(character, 127)]
+            wide = np.flatnonzero(character > 126)
+            if len(wide):
+                key = state[wide] << 21 | character[wide]
+                hit = np.minimum(np.searchsorted(vocabulary.keys, key), len(vocabulary.keys) - 1)
+                following[wide] = np.where(vocabulary.keys[hit] == key, vocabulary.to[hit], -1)
+            known = np.flatnonzero(following >= 0)
+            at, state, depth = at[known], following[known], depth + 1
+            own = vocabulary.piece[state] >= 0
+            found.append((at[own], state[own]))
+            on = left[at] > depth
+            at, state = at[on], state[on].astype("i8")
+        return found
+
     def extend(self, words: list[str]) -> None:
         """Add new words to the table, a bounded number at a time."""
         base, edges, firsts, blocks = len(self.first) - 1, len(self.upto), [self.first], []
