@@ -38,7 +38,7 @@ STEP = 16
 RANK = 64
 COMMON = 0.1
 MARKS = 2048
-TABLE_CELLS = 1 << 25
+TABLE_CELLS = 1 << 22
 _PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -286,10 +286,15 @@ def _search(docs, ids, texts, least_cosine, copied, paraphrased, answer_words):
     def leaks(words, ends):
         at, vectors = passages(rare[words], ends, table)
         # Near in direction, and with enough of the item's own weight to hold a large part of it.
-        cosines = vectors @ queries
-        passage, query = np.nonzero(cosines >= least_cosine * weights)
-        near = cosines[passage, query] >= least_cosine * np.linalg.norm(vectors, axis=1)[passage]
-        passage, owners = passage[near], owner[query[near]]
+        found = [np.zeros((2, 0), "i8")]
+        rows = max(1, TABLE_CELLS // len(weights))
+        for start in range(0, len(vectors), rows):
+            part = vectors[start:start + rows]
+            cosines = part @ queries
+            passage, query = np.nonzero(cosines >= least_cosine * weights)
+            near = cosines[passage, query] >= least_cosine * np.linalg.norm(part, axis=1)[passage]
+            found.append(np.array([passage[near] + start, owner[query[near]]]))
+        passage, owners = np.concatenate(found, axis=1)
         room = np.diff(ends) // STEP + 2
         begins = np.cumsum(room) - room
         doc = np.searchsorted(begins, at[passage], "right") - 1

@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 from barkeep.session import remove_staged, stage
 
 Annotate = Callable[[pa.RecordBatch], dict[str, list]]
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 
 
-def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of a few MB, so that a task's memory doesn't follow the batch size."""
-    rows = max(1, batch.num_rows * PART_BYTES // max(batch.nbytes, 1))
+def parts(batch: pa.RecordBatch, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``size`` bytes, so that a task's memory doesn't follow the batch size."""
+    rows = max(1, batch.num_rows * size // max(batch.nbytes, 1))
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
 

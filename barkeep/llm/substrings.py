@@ -37,6 +37,7 @@ from barkeep.session import stage
 LENGTH = 50
 GRAM = 16
 SHARE_BYTES = 12 << 20
+PART_BYTES = 4 << 20  # larger parts settle more copies before the shuffle
 REPEATED = 1 << 16
 LAST = np.iinfo("i8").max
 
@@ -179,7 +180,7 @@ def remove_shared_strings(docs: DataFrame) -> DataFrame:
     columns = ("bucket", "name", "sides", "doc", "tag", "start", "count")
 
     def find_runs(batches):
-        for batch in (p for b in batches for p in parts(b)):
+        for batch in (p for b in batches for p in parts(b, PART_BYTES)):
             texts = [t.as_py().encode() for t in batch.column("text")]
             text, start, count, bucket, name, sides = runs(texts)
             if not len(text):
@@ -210,7 +211,7 @@ def remove_shared_strings(docs: DataFrame) -> DataFrame:
     marks, _ = stage(packed.groupBy("part").applyInArrow(compare_runs, places), "runs")
 
     def pack_texts(batches):
-        for batch in (p for b in batches for p in parts(b)):
+        for batch in (p for b in batches for p in parts(b, PART_BYTES)):
             yield pa.RecordBatch.from_arrays([
                 pa.array(_spread(_ids(batch.column("doc_id")), size), "i4"), batch.column("doc_id"),
                 pa.array([zstandard.compress(t.as_py().encode(), 3) for t in batch.column("text")], "binary")],
