@@ -13,18 +13,24 @@ Default parameters are the ones the analyses were specified with: an
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.operators import correlation, filters, indicators, results
-from barkeep.operators.upsert import apply_bar_versions
+from barkeep.operators.upsert import apply_bar_versions, latest_wins
 from barkeep.plans import backfill as backfill_plan
 from barkeep.plans import ingest, maintenance, questions
 from barkeep.plans import watchlists as wl
-from barkeep.session import work_path
+from barkeep.schema import BARS_COLUMNS
+from barkeep.session import stage, work_path
 from barkeep.sources import history, quotes, responses, tables
 from barkeep.sources.watchlists import normalize_watchlists as _normalize
+from barkeep.sources.watchlists import watched_tickers, watchlist_pairs
+
+log = logging.getLogger(__name__)
 
 AS_OF = "2026-06-30"
 BACKFILL_START = "2024-01-01"
@@ -128,13 +134,20 @@ def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_history(spark: SparkSession, data_dir: str, table_path: str, versions_path: str,
                      table_name: str | None = None, on_bad_number: str = "stop") -> DataFrame:
-    """Backfill the price table at ``table_path``; returns the loaded bars."""
+    """Backfill the price table at ``table_path``; returns the loaded bars.
+
+    Logs how many payloads succeeded, of how many. The winning bars are staged
+    once, for the load and for the result.
+    """
     payloads = tables.read_history_payloads(spark, data_dir)
     bars = history.history_bars(payloads, BACKFILL_START, BACKFILL_END, on_bad_number)
-    apply_bar_versions(bars, backfill_plan.HISTORY_ORDER, table_path, versions_path)
+    winners, _ = stage(latest_wins(bars, backfill_plan.HISTORY_ORDER), "backfill")
+    apply_bar_versions(winners, backfill_plan.HISTORY_ORDER, table_path, versions_path)
     if table_name:
         tables.recover_partitions(spark, table_name)
-    return backfill_plan.backfill_bars(payloads, BACKFILL_START, BACKFILL_END, on_bad_number)
+    report = backfill_plan.backfill_report(payloads, BACKFILL_START, BACKFILL_END).first()
+    log.info("backfill: %d of %d payloads succeeded", report.succeeded, report.total)
+    return winners.select(*BARS_COLUMNS)
 
 
 # ---- stored table ---------------------------------------------------------
@@ -167,14 +180,11 @@ def compact_recent_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "indicators")
-    maintenance.materialize_indicators(_prices(spark, data_dir), path)
-    return spark.read.parquet(path).select(
-        "ticker", "date", "year", "close", "prev_close", "daily_return", "sma_7", "sma_20",
-        "vol_20", "peak", "drawdown", "max_drawdown")
+    return maintenance.materialize_indicators(_prices(spark, data_dir), path)
 
 
 def register_indicator_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintenance.register_indicator_views(_prices(spark, data_dir))
+    return maintenance.register_indicator_views(spark, f"parquet.`{tables.table_path(data_dir, 'prices')}`")
 
 
 # ---- indicators -----------------------------------------------------------
@@ -216,11 +226,9 @@ def watchlist_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_correlation_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    from barkeep.sources.watchlists import watchlist_pairs
-
-    prices = _prices(spark, data_dir)
-    pairs = watchlist_pairs(tables.read_watchlists(spark, data_dir))
-    return correlation.rolling_correlation_fast(correlation.return_pairs(prices, pairs))
+    lists = tables.read_watchlists(spark, data_dir)
+    listed = filters.on_watchlist(_prices(spark, data_dir), watched_tickers(lists))
+    return correlation.rolling_correlation_fast(correlation.return_pairs(listed, watchlist_pairs(lists)))
 
 
 def indicator_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,7 +376,6 @@ def ingest_incremental_stream(spark: SparkSession, data_dir: str, table_path: st
 def backfill_history_stream(spark: SparkSession, data_dir: str, table_path: str,
                             work_dir: str, table_name: str | None = None) -> DataFrame:
     """Stream the landed history payloads into the table; return the loaded bars."""
-    from barkeep.schema import BARS_COLUMNS
     from barkeep.streaming.loads import start_history_backfill
 
     query = start_history_backfill(spark, _landed_glob(data_dir, "history_payloads"), table_path,

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.operators.correlation import rolling_correlation
+from barkeep.operators.filters import on_watchlist
 from barkeep.plans import questions
-from barkeep.sources.watchlists import list_pairs, normalize_watchlists, watchlist_pairs
+from barkeep.sources.watchlists import list_pairs, normalize_watchlists, watched_tickers, watchlist_pairs
 
 
 def watchlist_dashboard(prices: DataFrame, watchlists: DataFrame, as_of) -> DataFrame:
@@ -49,8 +50,12 @@ def watchlist_month_performance(prices: DataFrame, watchlists: DataFrame, as_of)
 
 
 def watchlist_correlation(prices: DataFrame, watchlists: DataFrame, n: int = 60) -> DataFrame:
-    """Rolling return correlation for ticker pairs that share a watchlist."""
-    return rolling_correlation(prices, n, pairs=watchlist_pairs(watchlists))
+    """Rolling return correlation for ticker pairs that share a watchlist.
+
+    Bars of tickers on no list are dropped before any window.
+    """
+    listed = on_watchlist(prices, watched_tickers(watchlists))
+    return rolling_correlation(listed, n, pairs=watchlist_pairs(watchlists))
 
 
 def watchlist_correlation_snapshot(prices: DataFrame, watchlists: DataFrame, as_of,

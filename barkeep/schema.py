@@ -31,8 +31,6 @@ PRICES_SCHEMA = T.StructType([
     T.StructField("day", T.IntegerType()),
 ])
 
-BAR_FILE_SCHEMA = T.StructType(PRICES_SCHEMA.fields[:7])
-
 # A bar with its ticker, as produced by the loaders before partition columns.
 BARS_COLUMNS = ["ticker"] + BAR_FILE_COLUMNS
 

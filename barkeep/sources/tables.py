@@ -198,15 +198,10 @@ def compact_recent(prices: DataFrame, path: str, as_of: str, days: int = 90) ->
            .write.mode("overwrite").parquet(path))
 
 
-# Keep a typed empty price frame at hand for jobs that start from no table.
-def empty_prices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], PRICES_SCHEMA)
-
-
 __all__ = [
     "table_path", "read_table", "read_prices", "read_quote_payloads",
     "read_history_payloads", "read_watchlists", "read_model_responses",
     "with_partition_columns", "partition_path", "write_price_layout",
     "read_price_layout", "write_prices_csv", "price_table_ddl", "register_prices",
-    "recover_partitions", "visible_partitions", "compact_recent", "empty_prices",
+    "recover_partitions", "visible_partitions", "compact_recent",
 ]

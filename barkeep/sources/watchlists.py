@@ -37,28 +37,17 @@ def watched_tickers(watchlists: DataFrame) -> DataFrame:
     return normalize_watchlists(watchlists).select("ticker").distinct()
 
 
-def _ordered_pairs(tickers: Column) -> Column:
-    """Array of (ticker1, ticker2) structs, ticker1 before ticker2, of a sorted array."""
-    n = F.size(tickers)
-    idx = F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1)))
-    return F.flatten(F.transform(idx, lambda i: F.transform(
-        F.slice(tickers, i + 1, F.greatest(n - i, F.lit(0))),
-        lambda b: F.struct(F.element_at(tickers, i).alias("ticker1"), b.alias("ticker2")))))
-
-
 def list_pairs(watchlists: DataFrame) -> DataFrame:
     """(watchlist_id, ticker1, ticker2) for every two distinct tickers of a list.
 
-    Pairs are built from each list's own row with array functions, so no
-    self-join of the entry table is needed. A list of k tickers gives
-    k (k - 1) / 2 pairs, which the output requires.
+    Each ticker of a sorted list is exploded with the tickers after it, and
+    those are exploded in turn, so no row ever holds all pairs of a list.
     """
-    t = clean_symbols(F.col("symbols"))
     return (watchlists.where(F.col("symbols").isNotNull())
-            .select("watchlist_id", t.alias("_t"))
-            .where(F.size("_t") >= 2)
-            .select("watchlist_id", F.explode(_ordered_pairs(F.col("_t"))).alias("_p"))
-            .select("watchlist_id", "_p.ticker1", "_p.ticker2")
+            .select("watchlist_id", clean_symbols(F.col("symbols")).alias("_t"))
+            .select("watchlist_id", "_t", F.posexplode("_t").alias("_i", "ticker1"))
+            .select("watchlist_id", "ticker1",
+                    F.explode(F.slice("_t", F.col("_i") + 2, F.size("_t"))).alias("ticker2"))
             .distinct())
 
 
