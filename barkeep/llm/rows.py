@@ -57,6 +57,23 @@ def text_digest(text: Column | str = "text") -> Column:
     return F.xxhash64(text)
 
 
+def least_by_hash(df: DataFrame, hashed: Column, most: int) -> DataFrame:
+    """The ``most`` rows with the smallest 64-bit hashes.
+
+    Sorting alone would send that many rows of every partition to the Spark
+    driver. Counting the hashes below each power of two first gives a bound
+    that only about twice as many rows as wanted stay under.
+    """
+    size = F.length(F.bin(F.shiftright(hashed, 32) + (1 << 31)))
+    total, bound = 0, 33
+    for row in df.groupBy(size.alias("size")).count().orderBy("size").collect():
+        total += row["count"]
+        if total >= most:
+            bound = row["size"]
+            break
+    return df.where(size <= bound).orderBy(hashed).limit(most)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the pairs ``(a, b)``: each node with its smallest reachable node.
 
