@@ -9,8 +9,10 @@ is a paraphrase, which counts only if the item's answer is there too. The
 answer is the item's last words.
 
 The matrix has a column for each benchmark word that isn't in many documents;
-other words can't tell items apart. Texts are turned into the numbers of their
-benchmark words once, and every later step reads those. The benchmark is handled
+other words can't tell items apart. A leak of an item that consists largely of
+such words, or that itself stands in many documents, may hold none of the columns'
+words; for these items, the words around every passage are counted instead.
+Texts are turned into the numbers of their benchmark words once, and every later step reads those. The benchmark is handled
 in blocks of bounded size, so what each task holds doesn't grow with it. Null and empty
 texts have no leaks; null and empty items match nothing.
 """
@@ -244,6 +246,35 @@ def shared_words(marks: np.ndarray, owners: np.ndarray, words: np.ndarray, begin
     return found
 
 
+def crowded_stretches(words: np.ndarray, own: np.ndarray, item: Item, least: float) -> np.ndarray:
+    """The stretches around which enough of the item's words stand to hold ``least`` of them.
+
+    ``own`` has the stretch of each word. A word counts at most as often as in
+    the item, so no stretch near such a part of the item is left out.
+    """
+    if not len(own):
+        return own
+    known, wanted = np.unique(item.words, return_counts=True)
+    column = np.full(max(words.max(), known[-1]) + 2, -1)  # the last place is for -1
+    column[known] = np.arange(len(known))
+    at = column[words]
+    hits = np.flatnonzero(at >= 0)
+    at, where, size = at[hits], own[hits], int(own[-1]) + 1
+    reach = -(-len(item.words) // STEP)
+    low = np.maximum(np.arange(size) - reach, 0)
+    high = np.minimum(np.arange(size) + reach + 2, size)
+    found, columns = np.zeros(size, "i8"), max(1, TABLE_CELLS // 8 // size)
+    for start in range(0, len(known), columns):
+        part = wanted[start:start + columns]
+        inside = slice(None) if len(part) == len(known) else (at >= start) & (at < start + len(part))
+        upto = np.zeros((size + 1, len(part)), "i8")
+        np.cumsum(np.bincount(where[inside] * len(part) + at[inside] - start, minlength=size * len(part))
+                  .reshape(size, -1), axis=0, out=upto[1:])
+        found += np.minimum(upto[high] - upto[low], part).sum(1)
+    held = own[np.flatnonzero(np.r_[True, own[1:] != own[:-1]])]
+    return held[found[held] >= least * len(item.words) - 1e-6]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.4, copied: float = 0.8,
                paraphrased: float = 0.6, answer_words: int = 3) -> DataFrame:
     """``(doc_id, digest, item_id, share)``: each benchmark item that a document holds."""
@@ -282,6 +313,9 @@ def _search(docs, ids, texts, least_cosine, copied, paraphrased, answer_words):
         marks = np.zeros((len(items), MARKS + 1), bool)
         for number, item in enumerate(items):
             marks[number, np.array(item.words) % MARKS] = True
+        least = min(copied, paraphrased)
+        # A leak of these may lack every word that tells items apart.
+        plain = [i for i, item in enumerate(items) if (~common[item.words]).mean() <= 1 - least + 1e-6]
 
     def leaks(words, ends):
         at, vectors = passages(rare[words], ends, table)
@@ -293,15 +327,19 @@ def _search(docs, ids, texts, least_cosine, copied, paraphrased, answer_words):
             cosines = part @ queries
             passage, query = np.nonzero(cosines >= least_cosine * weights)
             near = cosines[passage, query] >= least_cosine * np.linalg.norm(part, axis=1)[passage]
-            found.append(np.array([passage[near] + start, owner[query[near]]]))
-        passage, owners = np.concatenate(found, axis=1)
+            found.append(np.array([at[passage[near] + start], owner[query[near]]]))
+        every = stretches(ends)
+        for number in plain:
+            places = crowded_stretches(words, every, items[number], least)
+            found.append(np.array([places, np.full(len(places), number)]))
+        at, owners = np.concatenate(found, axis=1)
         room = np.diff(ends) // STEP + 2
         begins = np.cumsum(room) - room
-        doc = np.searchsorted(begins, at[passage], "right") - 1
-        start = ends[doc] + (at[passage] - begins[doc]) * STEP
+        doc = np.searchsorted(begins, at, "right") - 1
+        start = ends[doc] + (at - begins[doc]) * STEP
         low = np.maximum(ends[doc], start - reach[owners])
         high = np.minimum(ends[doc + 1], start + 2 * STEP + reach[owners])
-        enough = shared_words(marks, owners, words, low, high) >= min(copied, paraphrased) * reach[owners] - 1e-6
+        enough = shared_words(marks, owners, words, low, high) >= least * reach[owners] - 1e-6
         seen = set()
         for own, number, first, last in zip(*(c[enough].tolist() for c in (doc, owners, low, high))):
             if (own, number) in seen:
