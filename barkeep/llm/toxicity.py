@@ -109,14 +109,18 @@ def features(text: str | None, difference) -> np.ndarray:
     return np.log1p(np.r_[found[1:], len(words)])
 
 
-def calibrate(rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Weights of a logistic curve, by Newton's method with a small penalty."""
+def calibrate(rows: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> np.ndarray:
+    """Weights of a logistic curve, by Newton's method with a small penalty.
+
+    ``stands_for`` says how many labelled documents each row represents.
+    """
+    counts = stands_for / stands_for.mean() if len(rows) else stands_for
     rows = np.c_[rows, np.ones(len(rows))]
     weights = np.zeros(rows.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (toxic - p) - 0.5 * weights
-        weights += np.linalg.solve((rows.T * (p * (1 - p))) @ rows + 0.5 * np.eye(len(weights)), slope)
+        slope = rows.T @ (counts * (toxic - p)) - 0.5 * weights
+        weights += np.linalg.solve((rows.T * (counts * p * (1 - p))) @ rows + 0.5 * np.eye(len(weights)), slope)
     return weights
 
 
@@ -126,6 +130,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
 
     At most ``max_labelled`` documents of each label serve for training, chosen
     by a hash; ``learn_from`` is a condition on ``doc_id`` that they must meet.
+    The curve weighs them by how common their label is among all such documents.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     if learn_from is not None:
@@ -133,15 +138,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     one = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = [one.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
               for k in (0, 1)]
+    sizes = {r.toxic: r["count"] for r in one.groupBy("toxic").count().collect()}
     rows = (docs.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id")
             .select("doc_id", "text", "toxic").collect())
     rows.sort(key=lambda r: (r.doc_id, r.text or ""))
     texts, toxic = [r.text for r in rows], np.array([r.toxic == 1 for r in rows], bool)
+    ordinary_for, toxic_for = (max(1.0, sizes.get(k, 0) / max_labelled) for k in (0, 1))
+    stands_for = np.where(toxic, toxic_for, ordinary_for)
     # One half trains the dictionaries, the other the curve: on their own words dictionaries look too good.
     half = np.array([xxhash.xxh32_intdigest(t or "") % 2 == 0 for t in texts], bool)
     trial = train_dictionaries([t for t, h in zip(texts, half) if h], toxic[half], 5.0).differences()
     weights = calibrate(np.array([features(t, trial) for t, h in zip(texts, half) if not h]).reshape(-1, MOST + 1),
-                        toxic[~half])
+                        toxic[~half], stands_for[~half])
     dictionaries = train_dictionaries(texts, toxic)
 
     def make():
