@@ -30,9 +30,12 @@ CLASSES = {
     "hex digits": ("0123456789abcdef", 3.0, r"[a-f].*[0-9]|[0-9].*[a-f]"),
     "base 64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 3.8,
                 r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])"),
+    "upper-case hex digits": ("0123456789ABCDEF", 3.0, r"[A-F].*[0-9]|[0-9].*[A-F]"),
+    "lower-case letters and digits": ("abcdefghijklmnopqrstuvwxyz0123456789", 3.4, r"[a-z].*[0-9]|[0-9].*[a-z]"),
+    "upper-case letters and digits": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 3.4, r"[A-Z].*[0-9]|[0-9].*[A-Z]"),
 }
 # Runs that look random but are no secrets: placeholders, and paths of plain words.
-ALLOWED = r"(?i)example|sample|placeholder|changeme|^(/?[a-z]+)+$"
+ALLOWED = r"(?i)example|sample|placeholder|changeme|^(/?[a-z]++)++$"
 
 _SPANS = "array<struct<start:int,rank:int,end:int,hit:string>>"
 
@@ -93,7 +96,8 @@ def _random_runs(text: Column, characters: str, least: float, also: str) -> Colu
 def find_secrets(docs: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with ``secrets``: sorted ``(start, rank, end, hit)``, ``rank`` the place in ``KINDS``.
 
-    Runs found by entropy alone are those that no pattern's match overlaps.
+    Runs found by entropy alone are those that no pattern's match overlaps and
+    that are no part of a longer such run.
     """
     text = F.coalesce("text", F.lit(""))
     assigned = F.filter(matches(text, ASSIGN, "assign"),
@@ -103,9 +107,10 @@ def find_secrets(docs: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
         *(_random_runs(text, *c) for c in CLASSES.values())).alias("_random"))
     # Both lists travel as columns of one array, so that neither is computed again for each element.
     fresh = F.filter("_random", lambda r: ~F.exists(
-        "_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    merged = F.when((F.size("_known") > 0) & (F.size("_random") > 0), F.concat("_known", fresh)) \
-        .otherwise(F.concat("_known", "_random"))
+        "_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])) & ~F.exists(
+        "_random", lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])
+        & (k["end"] - k["start"] > r["end"] - r["start"])))
+    merged = F.when(F.size("_random") > 0, F.concat("_known", fresh)).otherwise(F.col("_known"))
     return found.withColumn("secrets", F.array_sort(F.array_distinct(merged))).drop("_known", "_random", *drop)
 
 
