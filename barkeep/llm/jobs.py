@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.llm import (decontaminate, lines, neighbours, pii, quality, secrets, segment, simhash, substrings,
-                         toxicity)
+from barkeep.llm import (decontaminate, licenses, lines, neighbours, pii, quality, secrets, segment, simhash,
+                         substrings, toxicity)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +104,19 @@ def remove_shared_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight, and whether the sample keeps it."""
     return quality.resample(texts(spark, data_dir), table(spark, data_dir, "labels"), drop=("text",))
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences: places of their names, and labels by name and by notice too."""
+    found = licenses.find_licenses(texts(spark, data_dir), drop=("text",))
+    named = F.filter("licenses", lambda f: f["by_name"])
+    starts = F.transform(named, lambda f: f["word"].cast("long"))
+
+    def labels(spans):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda f: f["license"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(named).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda f: f["share"])), F.lit(0.0)).alias("score"))
