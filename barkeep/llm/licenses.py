@@ -25,7 +25,8 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between words, once lower-cased.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Names: the words that must stand consecutively, and the licence.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -59,7 +60,7 @@ FOUND = "array<struct<word:int,license:string,by_name:boolean,share:double>>"
 
 def words_of(text: Column) -> Column:
     """The lower-case words of a text; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN, -1), "")
 
 
 def _templates() -> list[tuple[str, bool, list[str], list[str]]]:

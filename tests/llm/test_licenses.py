@@ -12,7 +12,7 @@ from barkeep.llm import jobs, licenses
 
 def plain_names(text: str | None) -> tuple[int, list[tuple[int, str]]]:
     """Number of words, and every place where a name's words stand consecutively."""
-    words = re.findall(licenses.WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     places = [(i, label) for name, label in licenses.NAMES.items() for i in range(len(words))
               if words[i:i + len(name.split())] == name.split()]
     return len(words), sorted(places)
