@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
+
 from barkeep.plans import jobs
 from barkeep.sources import responses, tables
 from tests import brute
@@ -46,25 +48,48 @@ def test_extraction_matches_plain_rules(spark, sf001):
     assert got == {r.response_id: brute.extract_sql(r.body)[0] for r in rows}
 
 
+# Statements, and whether each is a single read of the price table alone.
+STATEMENTS = [
+    ("SELECT * FROM prices WHERE ticker = 'X'", True),
+    ("SELECT * FROM (SELECT * FROM prices) p, accounts", False),
+    ("SELECT * FROM (SELECT * FROM prices) p, (SELECT 1 AS x) q", True),
+    ("SELECT close FROM prices UNION ALL TABLE accounts", False),
+    ("TABLE prices", True),
+    ("SELECT avg(a.x) OVER accounts FROM prices p JOIN accounts a USING (id) WINDOW accounts AS (ORDER BY date)",
+     False),
+    ("SELECT close AS call FROM prices", True),
+    ("SELECT close AS set FROM prices", True),
+    ("SELECT * FROM prices AS limit, accounts", False),
+    ("SELECT * FROM prices a JOIN prices b ON a.date = b.date, accounts", False),
+    ("SELECT (SELECT max(x) FROM accounts) FROM prices", False),
+    ("SELECT * FROM prices WHERE ticker IN (SELECT ticker FROM accounts)", False),
+    ("SELECT year(date), extract(month FROM date) FROM prices WHERE open IS DISTINCT FROM close", True),
+    ("WITH RECURSIVE r AS (SELECT 1 AS n UNION ALL SELECT n + 1 FROM r WHERE n < 3) SELECT * FROM r, prices", True),
+    ("WITH a AS (SELECT * FROM prices), b (x) AS (SELECT close FROM a) SELECT * FROM a, b", True),
+    ("WITH a AS (SELECT * FROM prices) FROM a INSERT INTO prices SELECT *", False),
+    ("FROM prices INSERT OVERWRITE TABLE prices SELECT *", False),
+    ("SELECT * FROM parquet.`/data/accounts`", False),
+    ("SELECT * FROM prices, range(3)", True),
+    ("SELECT reflect('java.lang.System', 'exit', 0) FROM prices", False),
+    ("WITH t AS (SELECT * FROM prices) SELECT * FROM t;", True),
+    ("SELECT 'drop table prices' AS note FROM prices", True),
+    ("SELECT ticker, MIN(r) AS drop FROM (SELECT ticker, close AS r FROM prices) t GROUP BY ticker", True),
+    ("WITH t AS (SELECT * FROM prices) INSERT INTO prices SELECT * FROM t", False),
+    ("SELECT * FROM prices -- ; DROP TABLE prices", True),
+    ("DROP TABLE prices", False),
+    ("INSERT INTO prices SELECT * FROM prices", False),
+    ("SELECT 1; DELETE FROM prices", False),
+    ("SELECT 1 AS one", False),
+    ("", False),
+    (None, False),
+]
+
+
 def test_readonly_check(spark):
-    sqls = [
-        ("SELECT * FROM prices WHERE ticker = 'X'", True),
-        ("WITH t AS (SELECT * FROM prices) SELECT * FROM t;", True),
-        ("SELECT 'drop table prices' AS note FROM prices", True),
-        ("SELECT ticker, MIN(r) AS drop FROM (SELECT ticker, close AS r FROM prices) t GROUP BY ticker", True),
-        ("WITH t AS (SELECT * FROM prices) INSERT INTO prices SELECT * FROM t", False),
-        ("SELECT * FROM prices -- ; DROP TABLE prices", True),
-        ("DROP TABLE prices", False),
-        ("INSERT INTO prices SELECT * FROM prices", False),
-        ("SELECT 1; DELETE FROM prices", False),
-        ("SELECT 1 AS one", False),
-        ("", False),
-        (None, False),
-    ]
-    df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(sqls)], "response_id long, sql string")
+    df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(STATEMENTS)], "response_id long, sql string")
     got = {r.response_id: r for r in responses.validate_readonly_sql(df).collect()}
-    for i, (_, ok) in enumerate(sqls):
-        assert got[i].accepted is ok, (sqls[i], got[i].reason)
+    for i, (_, ok) in enumerate(STATEMENTS):
+        assert got[i].accepted is ok, (STATEMENTS[i], got[i].reason)
         assert (got[i].reason is None) == ok
 
 
@@ -85,3 +110,21 @@ def test_run_sql_runs_reads_and_refuses_writes(spark):
         with pytest.raises(ValueError):
             responses.run_sql(spark, bad)
     assert spark.table("prices").count() == 3
+
+
+def test_run_sql_judges_by_the_parsed_plan(spark):
+    from barkeep.schema import PRICES_SCHEMA
+
+    spark.createDataFrame([], PRICES_SCHEMA).createOrReplaceTempView("prices")
+    spark.range(1).selectExpr("id", "id AS x", "'A' AS ticker").createOrReplaceTempView("accounts")
+    inner = "SELECT * FROM (WITH accounts AS (SELECT * FROM prices) SELECT * FROM accounts) a"
+    for sql, ok in [*STATEMENTS, (inner, True), (f"{inner} JOIN accounts USING (ticker)", False)]:
+        try:
+            responses.run_sql(spark, sql or "")
+            accepted = True
+        except ValueError:
+            accepted = False
+        except AnalysisException:  # read the right tables, but the made-up query has an unknown column
+            accepted = True
+        assert accepted is ok, sql
+    spark.catalog.dropTempView("accounts")
