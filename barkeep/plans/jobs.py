@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from barkeep.operators import correlation, filters, indicators, results
 from barkeep.operators.upsert import apply_bar_versions, latest_wins
 from barkeep.plans import backfill as backfill_plan
-from barkeep.plans import ingest, maintenance, questions
+from barkeep.plans import feeds, ingest, maintenance, questions
 from barkeep.plans import watchlists as wl
 from barkeep.schema import BARS_COLUMNS
 from barkeep.session import stage, work_path
@@ -150,6 +150,25 @@ def backfill_history(spark: SparkSession, data_dir: str, table_path: str, versio
     return winners.select(*BARS_COLUMNS)
 
 
+# ---- both feeds -----------------------------------------------------------
+
+def rebuild_prices(spark: SparkSession, data_dir: str, name: str = "rebuilt_prices") -> DataFrame:
+    """Rebuild the price table from all landed payloads and publish it as ``barkeep.<name>``."""
+    return feeds.publish(feeds.rebuilt_prices(
+        tables.read_quote_payloads(spark, data_dir), tables.read_history_payloads(spark, data_dir),
+        tables.read_watchlists(spark, data_dir)), name)
+
+
+def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.reconcile_feeds(tables.read_quote_payloads(spark, data_dir),
+                                 tables.read_history_payloads(spark, data_dir), BACKFILL_START, BACKFILL_END)
+
+
+def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.price_versions(tables.read_quote_payloads(spark, data_dir),
+                                tables.read_history_payloads(spark, data_dir))
+
+
 # ---- stored table ---------------------------------------------------------
 
 def with_partition_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,6 +312,10 @@ def worst_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.worst_day(_prices(spark, data_dir))
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return questions.crossover_backtest(_prices(spark, data_dir))
+
+
 def worst_drawdowns_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.worst_drawdowns_top_k(_prices(spark, data_dir), 10)
 
@@ -314,6 +337,10 @@ def best_performer_per_watchlist_ytd(spark: SparkSession, data_dir: str) -> Data
                                                tables.read_watchlists(spark, data_dir), AS_OF)
 
 
+def watchlist_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wl.watchlist_returns(_prices(spark, data_dir), tables.read_watchlists(spark, data_dir))
+
+
 def watchlist_month_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return wl.watchlist_month_performance(_prices(spark, data_dir),
                                           tables.read_watchlists(spark, data_dir), AS_OF)

@@ -178,3 +178,22 @@ def indicator_snapshot(prices: DataFrame, as_of) -> DataFrame:
     picked = ind.groupBy("ticker").agg(
         F.max_by(F.struct(*cols), F.col("date")).alias("_s"))
     return picked.select("ticker", *[F.col(f"_s.{c}").alias(c) for c in cols])
+
+
+def crossover_backtest(prices: DataFrame) -> DataFrame:
+    """Would holding each ticker only while its short average is above the long one have paid?
+
+    A bar is held if the 7-bar average stood above the 20-bar one on the bar
+    before, so its own close decides nothing. Returns are summed, not
+    compounded, and trading is free. One shuffle serves every window.
+    """
+    bars = unique_bars(prices).select(
+        "ticker", "date", moving_average("close", 7).alias("short"), moving_average("close", 20).alias("long"),
+        simple_return(F.col("close"), F.lag("close").over(by_ticker())).alias("gain"))
+    above = F.col("short") - F.col("long") > 1e-9 * F.abs("long")
+    held = bars.select("ticker", "date", "gain", F.coalesce(F.lag(above).over(by_ticker()), F.lit(False)).alias("held"))
+    entered = F.col("held") & ~F.coalesce(F.lag("held").over(by_ticker()), F.lit(False))
+    return held.withColumn("entered", entered).groupBy("ticker").agg(
+        F.count_if("held").cast("long").alias("held_bars"), F.count_if("entered").cast("long").alias("entries"),
+        F.coalesce(F.sum(F.when(F.col("held"), F.col("gain"))), F.lit(0.0)).alias("strategy_return"),
+        F.coalesce(F.sum("gain"), F.lit(0.0)).alias("hold_return"))

@@ -7,11 +7,12 @@ run time and otherwise shuffles both on the ticker.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkeep.operators.correlation import rolling_correlation
 from barkeep.operators.filters import on_watchlist
+from barkeep.operators.indicators import daily_returns
 from barkeep.plans import questions
 from barkeep.sources.watchlists import list_pairs, normalize_watchlists, watched_tickers, watchlist_pairs
 
@@ -83,3 +84,21 @@ __all__ = [
     "watchlist_month_performance", "watchlist_correlation",
     "watchlist_correlation_snapshot",
 ]
+
+
+def watchlist_returns(prices: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Each list as one equally weighted basket: its return per day, and their sum so far.
+
+    A day counts the members that have a return on it. Lists with the same
+    members are one basket, which is computed once.
+    """
+    members = normalize_watchlists(watchlists).groupBy("watchlist_id").agg(
+        F.sort_array(F.collect_set("ticker")).alias("basket"))
+    returns = on_watchlist(daily_returns(prices), watched_tickers(watchlists)).where(
+        F.col("daily_return").isNotNull()).select("ticker", "date", "daily_return")
+    per_day = (members.select("basket").distinct().select("basket", F.explode("basket").alias("ticker"))
+               .join(returns, "ticker").groupBy("basket", "date")
+               .agg(F.count("*").alias("members"), F.avg("daily_return").alias("basket_return")))
+    so_far = Window.partitionBy("basket").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    baskets = per_day.withColumn("total_return", F.sum("basket_return").over(so_far))
+    return members.join(baskets, "basket").select("watchlist_id", "date", "members", "basket_return", "total_return")
