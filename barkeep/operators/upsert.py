@@ -18,15 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.schema import BAR_FILE_COLUMNS, BARS_COLUMNS, PRICE_COLUMNS
+from barkeep.schema import BAR_FILE_COLUMNS, BARS_COLUMNS
 from barkeep.session import remove_staged, stage
-from barkeep.sources.tables import with_partition_columns, write_price_layout
+from barkeep.sources.tables import add_partitions, write_price_layout
 
 KEY = ["ticker", "date"]
 
 
-# Tasks that share the write of one day's bars.
-SPREAD = 16
+# Rows of one day that go to one file.
+DAY_FILE_ROWS = 2_000_000
 
 
 def latest_wins(bars: DataFrame, order_cols: list[str], key: list[str] = KEY) -> DataFrame:
@@ -37,20 +37,6 @@ def latest_wins(bars: DataFrame, order_cols: list[str], key: list[str] = KEY) ->
     return picked.select(*key, *[F.col(f"_w.{c}").alias(c) for c in others])
 
 
-def upsert_prices(existing: DataFrame, winners: DataFrame) -> DataFrame:
-    """The price table after replacing or adding the winners' keys.
-
-    Existing rows whose key has no winner are kept unchanged; winners get
-    year, month and day from their date. One shuffle by key, partially
-    aggregated, with no join: the two sides are unioned with a priority.
-    """
-    old = existing.select(*PRICE_COLUMNS).withColumn("_prio", F.lit(0))
-    new = with_partition_columns(winners.select(*BARS_COLUMNS)).select(*PRICE_COLUMNS)
-    new = new.withColumn("_prio", F.lit(1))
-    merged = latest_wins(old.unionByName(new), ["_prio"])
-    return merged.select(*PRICE_COLUMNS)
-
-
 def _read_versions(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -72,23 +58,52 @@ def touched_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
+def one_file_per_day(rows: DataFrame, day: str, by: str, counted: DataFrame | None = None,
+                     most: int = DAY_FILE_ROWS) -> DataFrame:
+    """``rows`` dealt out so that each day is written as one file, or as several if it is large.
+
+    Days with more than ``most`` rows are split by a hash of ``by``. ``counted``
+    is a cheaper table with at least as many rows for each day. Only large days
+    are listed on the Spark driver, and there are no more than calendar days.
+    """
+    large = (counted or rows).groupBy(day).count().where(F.col("count") > most).collect()
+    files = F.lit(1)
+    for row in large:
+        files = F.when(F.col(day) == row[day], -(-row["count"] // most)).otherwise(files)
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, day, F.pmod(F.xxhash64(by), files))
+
+
 def apply_bar_versions(candidates: DataFrame, order_cols: list[str], table_path: str,
-                       versions_path: str, fmt: str = "parquet") -> None:
+                       versions_path: str, fmt: str = "parquet", table_name: str | None = None) -> None:
     """Merge candidate bars into a stored table through its version store.
 
     ``candidates`` holds ``ticker``, ``date``, the bar columns and the
     ``order_cols``. For each key the candidate with the greatest ordering
     wins, unless the version store already holds a greater one. Winning bars
     overwrite their ``ticker/year/month/day`` directories of the table (only
-    those), and the version store's touched dates are rewritten. Re-applying
-    the same candidates changes nothing, so a retried batch is harmless.
+    those), and the version store's touched dates are rewritten. With
+    ``table_name`` the directories written are registered in the catalog.
+    Re-applying the same candidates changes nothing, so a retried batch is
+    harmless.
 
     Intermediate rows are staged as Parquet under the shared checkpoint root
     and removed at the end.
     """
-    spark = candidates.sparkSession
     cols = KEY + [c for c in BAR_FILE_COLUMNS if c != "date"] + order_cols
     batch, batch_dir = stage(latest_wins(candidates.select(*cols), order_cols), "batch")
+    try:
+        merge_winners(batch, order_cols, table_path, versions_path, fmt, table_name)
+    finally:
+        remove_staged(candidates.sparkSession, batch_dir)
+
+
+def merge_winners(batch: DataFrame, order_cols: list[str], table_path: str, versions_path: str,
+                  fmt: str = "parquet", table_name: str | None = None) -> None:
+    """``apply_bar_versions`` for a written table that holds each (ticker, date) once."""
+    spark = batch.sparkSession
+    cols = KEY + [c for c in BAR_FILE_COLUMNS if c != "date"] + order_cols
+    batch = batch.select(*cols)
     stored = _read_versions(spark, versions_path, batch.schema).select(*cols)
     stored_touched = stored.where(F.col("date").isin(touched_values(batch, "date")))
     # The winner carries where it came from, so the keys this batch changed
@@ -96,21 +111,19 @@ def apply_bar_versions(candidates: DataFrame, order_cols: list[str], table_path:
     # same payload applied again) the stored version wins, so a rerun rewrites
     # no bar.
     both = (stored_touched.withColumn("_from_batch", F.lit(False))
-            .unionByName(batch.select(*cols).withColumn("_from_batch", F.lit(True)))
+            .unionByName(batch.withColumn("_from_batch", F.lit(True)))
             .withColumn("_stored", ~F.col("_from_batch")))
-    merged_dir = None
+    # Materialise before rewriting the partitions it was read from.
+    merged, merged_dir = stage(latest_wins(both, order_cols + ["_stored"]).drop("_stored"), "merged")
     try:
-        # Materialise before rewriting the partitions it was read from.
-        merged, merged_dir = stage(latest_wins(both, order_cols + ["_stored"]).drop("_stored"), "merged")
-        # The table comes first: if a load stops between the two writes, its
-        # bars are still newer than the version store, and a rerun writes them.
+        # The version store comes last: if a load stops before it, its bars are
+        # still newer than the store, and a rerun writes and registers them.
         changed = merged.where(F.col("_from_batch"))
         write_price_layout(changed.select(*BARS_COLUMNS), table_path, fmt=fmt, replace="touched")
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (merged.drop("_from_batch").repartition(n, "date", F.pmod(F.xxhash64("ticker"), F.lit(SPREAD)))
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("date").parquet(versions_path))
+        if table_name:
+            add_partitions(changed, table_name)
+        (one_file_per_day(merged.drop("_from_batch"), "date", by="ticker")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date").parquet(versions_path))
     finally:
-        remove_staged(spark, batch_dir)
-        if merged_dir:
-            remove_staged(spark, merged_dir)
+        remove_staged(spark, merged_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barkeep.functions.dates import fetch_day
 from barkeep.operators.upsert import apply_bar_versions, latest_wins
 from barkeep.schema import STATUS_ERROR, STATUS_SUCCESS
+from barkeep.session import stage
 from barkeep.sources.quotes import classify_quote_payloads, quote_bars
 from barkeep.sources.tables import partition_path
 from barkeep.sources.watchlists import watched_tickers
@@ -32,7 +33,12 @@ def ingest_report(payloads: DataFrame, watchlists: DataFrame) -> DataFrame:
     payload id) sets the status; no payload that day is an ``error``. ``path``
     is the directory the loaded bar goes to, for successes only.
     """
-    status = classify_quote_payloads(payloads).withColumn("run_date", fetch_day("fetched_at"))
+    return _report(classify_quote_payloads(payloads), payloads, watchlists)
+
+
+def _report(outcomes: DataFrame, payloads: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """The report from classified payloads; of ``payloads`` only the fetch times are read."""
+    status = outcomes.withColumn("run_date", fetch_day("fetched_at"))
     watched = watched_tickers(watchlists)
     newest = (status.join(watched, on="ticker", how="left_semi")
               .groupBy("ticker", "run_date").agg(F.max_by(
@@ -63,17 +69,22 @@ def daily_quote_candidates(payloads: DataFrame, watchlists: DataFrame) -> DataFr
     return bars.join(watched_tickers(watchlists), on="ticker", how="left_semi")
 
 
-def ingest_daily_quotes(payloads: DataFrame, watchlists: DataFrame, table_path: str,
-                        versions_path: str, fmt: str = "parquet") -> DataFrame:
+def ingest_daily_quotes(payloads: DataFrame, watchlists: DataFrame, table_path: str, versions_path: str,
+                        fmt: str = "parquet", table_name: str | None = None) -> DataFrame:
     """Run the daily load: upsert winning bars into the table, return the report.
 
     The table at ``table_path`` is in the ``ticker/year/month/day`` layout and
     only the directories of winning bars are rewritten; the version store
-    keeps late, older fetches from displacing newer bars.
+    keeps late, older fetches from displacing newer bars. Each payload is
+    decoded once, to a small row that serves the load and the report. The
+    report reads those rows under the session's checkpoint folder.
     """
-    apply_bar_versions(daily_quote_candidates(payloads, watchlists), QUOTE_ORDER,
-                       table_path, versions_path, fmt=fmt)
-    return ingest_report(payloads, watchlists)
+    outcomes, _ = stage(classify_quote_payloads(payloads), "quote-outcomes")
+    bars = (outcomes.where(F.col("status") == STATUS_SUCCESS)
+            .join(watched_tickers(watchlists), on="ticker", how="left_semi")
+            .withColumn("date_key", F.date_format("date", "yyyy-MM-dd")))
+    apply_bar_versions(bars, QUOTE_ORDER, table_path, versions_path, fmt, table_name)
+    return _report(outcomes, payloads, watchlists)
 
 
 def all_quote_winners(payloads: DataFrame) -> DataFrame:

@@ -13,25 +13,21 @@ Default parameters are the ones the analyses were specified with: an
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.operators import correlation, filters, indicators, results
-from barkeep.operators.upsert import apply_bar_versions, latest_wins
+from barkeep.operators.upsert import apply_bar_versions
 from barkeep.plans import backfill as backfill_plan
 from barkeep.plans import feeds, ingest, maintenance, questions
 from barkeep.plans import watchlists as wl
 from barkeep.schema import BARS_COLUMNS
-from barkeep.session import stage, work_path
+from barkeep.session import work_path
 from barkeep.sources import history, quotes, responses, tables
 from barkeep.sources.watchlists import normalize_watchlists as _normalize
 from barkeep.sources.watchlists import watched_tickers, watchlist_pairs
 
-log = logging.getLogger(__name__)
-
 AS_OF = "2026-06-30"
 BACKFILL_START = "2024-01-01"
 BACKFILL_END = "2026-12-31"
@@ -86,9 +82,8 @@ def load_quote_bars(spark: SparkSession, data_dir: str, table_path: str,
     changes nothing.
     """
     payloads = tables.read_quote_payloads(spark, data_dir)
-    apply_bar_versions(quotes.quote_bars(payloads), ingest.QUOTE_ORDER, table_path, versions_path)
-    if table_name:
-        tables.recover_partitions(spark, table_name)
+    apply_bar_versions(quotes.quote_bars(payloads), ingest.QUOTE_ORDER, table_path, versions_path,
+                       table_name=table_name)
     return tables.read_price_layout(spark, table_path, fmt="parquet")
 
 
@@ -99,13 +94,9 @@ def ingest_daily_quotes(spark: SparkSession, data_dir: str, table_path: str,
     With ``table_name`` the table's partition directories are registered in
     the catalog afterwards, so the new bars are visible at once.
     """
-    payloads = tables.read_quote_payloads(spark, data_dir)
-    watch = tables.read_watchlists(spark, data_dir)
-    apply_bar_versions(ingest.daily_quote_candidates(payloads, watch), ingest.QUOTE_ORDER,
-                       table_path, versions_path)
-    if table_name:
-        tables.recover_partitions(spark, table_name)
-    return ingest.ingest_report(payloads, watch)
+    return ingest.ingest_daily_quotes(
+        tables.read_quote_payloads(spark, data_dir), tables.read_watchlists(spark, data_dir),
+        table_path, versions_path, table_name=table_name)
 
 
 # ---- history feed ---------------------------------------------------------
@@ -134,20 +125,10 @@ def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_history(spark: SparkSession, data_dir: str, table_path: str, versions_path: str,
                      table_name: str | None = None, on_bad_number: str = "stop") -> DataFrame:
-    """Backfill the price table at ``table_path``; returns the loaded bars.
-
-    Logs how many payloads succeeded, of how many. The winning bars are staged
-    once, for the load and for the result.
-    """
-    payloads = tables.read_history_payloads(spark, data_dir)
-    bars = history.history_bars(payloads, BACKFILL_START, BACKFILL_END, on_bad_number)
-    winners, _ = stage(latest_wins(bars, backfill_plan.HISTORY_ORDER), "backfill")
-    apply_bar_versions(winners, backfill_plan.HISTORY_ORDER, table_path, versions_path)
-    if table_name:
-        tables.recover_partitions(spark, table_name)
-    report = backfill_plan.backfill_report(payloads, BACKFILL_START, BACKFILL_END).first()
-    log.info("backfill: %d of %d payloads succeeded", report.succeeded, report.total)
-    return winners.select(*BARS_COLUMNS)
+    """Backfill the price table at ``table_path``; returns the loaded bars."""
+    return backfill_plan.backfill_history(
+        tables.read_history_payloads(spark, data_dir), table_path, versions_path, BACKFILL_START, BACKFILL_END,
+        on_bad_number, table_name=table_name)
 
 
 # ---- both feeds -----------------------------------------------------------

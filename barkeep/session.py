@@ -79,7 +79,11 @@ def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """
     spark = df.sparkSession
     path = work_path(spark, f"stage/{name}")
-    df.write.mode("overwrite").parquet(path)
+    try:
+        df.write.mode("overwrite").parquet(path)
+    except BaseException:
+        remove_staged(spark, path)
+        raise
     return spark.read.schema(df.schema).parquet(path), path
 
 

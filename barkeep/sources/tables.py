@@ -10,6 +10,8 @@ Two layouts hold the same rows:
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,6 +179,31 @@ def recover_partitions(spark: SparkSession, qualified_table: str,
             spark.conf.set(key, before)
 
 
+def add_partitions(bars: DataFrame, qualified_table: str, at_once: int = 500) -> None:
+    """Register the directories of these bars only; those known already stay.
+
+    The work follows the number of bars, not the size of the table. Directory
+    names are registered as they are written (``month=01``), like
+    ``recover_partitions`` does, so both can be used on one table.
+    """
+    spark = bars.sparkSession
+    names = _layout_frame(bars).select(*PRICE_PARTITION_COLUMNS).distinct()
+    key = "spark.sql.legacy.skipTypeValidationOnAlterPartition"
+    before = spark.conf.get(key, "false")
+
+    def literal(value: str) -> str:
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    specs = ("PARTITION (" + ", ".join(f"{c}={literal(row[c])}" for c in PRICE_PARTITION_COLUMNS) + ")"
+             for row in names.toLocalIterator())
+    spark.conf.set(key, "true")  # otherwise '01' would be registered as 1, a second name of the same day
+    try:
+        while some := " ".join(itertools.islice(specs, at_once)):
+            spark.sql(f"ALTER TABLE {qualified_table} ADD IF NOT EXISTS {some}")
+    finally:
+        spark.conf.set(key, before)
+
+
 def visible_partitions(spark: SparkSession, qualified_table: str) -> DataFrame:
     """Distinct partitions a query of the table sees, as integers."""
     return (spark.table(qualified_table)
@@ -203,5 +230,5 @@ __all__ = [
     "read_history_payloads", "read_watchlists", "read_model_responses",
     "with_partition_columns", "partition_path", "write_price_layout",
     "read_price_layout", "write_prices_csv", "price_table_ddl", "register_prices",
-    "recover_partitions", "visible_partitions", "compact_recent",
+    "add_partitions", "recover_partitions", "visible_partitions", "compact_recent",
 ]

@@ -10,7 +10,6 @@ from barkeep.plans.backfill import HISTORY_ORDER
 from barkeep.plans.ingest import QUOTE_ORDER, daily_quote_candidates
 from barkeep.schema import PAYLOADS_SCHEMA
 from barkeep.sources.history import history_bars
-from barkeep.sources.tables import recover_partitions
 
 
 def read_landed(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -33,14 +32,13 @@ def start_quote_ingest(spark: SparkSession, source: str, watchlists: DataFrame,
                        max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Apply the daily quote load to each micro-batch of landed payloads.
 
-    Watchlists are static. After each batch the table's partition
-    directories are registered when ``table_name`` names a catalog table.
+    Watchlists are static. The
+    directories that a batch writes are registered when ``table_name`` names a
+    catalog table.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         candidates = daily_quote_candidates(batch, watchlists)
-        apply_bar_versions(candidates, QUOTE_ORDER, table_path, versions_path)
-        if table_name:
-            recover_partitions(spark, table_name)
+        apply_bar_versions(candidates, QUOTE_ORDER, table_path, versions_path, table_name=table_name)
 
     return _run(read_landed(spark, source, max_files), handle, checkpoint, available_now)
 
@@ -52,8 +50,6 @@ def start_history_backfill(spark: SparkSession, source: str, table_path: str, ve
     """Load each micro-batch of landed history payloads into the table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         bars = history_bars(batch, start, end, on_bad_number=on_bad_number)
-        apply_bar_versions(bars, HISTORY_ORDER, table_path, versions_path)
-        if table_name:
-            recover_partitions(spark, table_name)
+        apply_bar_versions(bars, HISTORY_ORDER, table_path, versions_path, table_name=table_name)
 
     return _run(read_landed(spark, source, max_files), handle, checkpoint, available_now)

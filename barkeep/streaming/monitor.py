@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barkeep.functions.dates import fetch_day
-from barkeep.operators.upsert import touched_values
+from barkeep.operators.upsert import one_file_per_day, touched_values
 from barkeep.session import remove_staged, stage
 from barkeep.sources.quotes import classify_quote_payloads
 from barkeep.streaming.loads import _run, read_landed
@@ -38,25 +38,25 @@ def update_status(batch: DataFrame, seen_path: str, status_path: str) -> None:
     st = classify_quote_payloads(batch).select(
         "payload_id", "status", "ticker", fetch_day("fetched_at").alias("fetch_date"))
     st, st_dir = stage(st, "payload_status")
-    days = touched_values(st, "fetch_date")
-    seen = _read_or_empty(spark, seen_path, _SEEN_SCHEMA)
-    seen_days = seen.where(F.col("fetch_date").isin(days))
-    new = st.join(seen_days.select("fetch_date", "payload_id"), on=["fetch_date", "payload_id"],
-                  how="left_anti")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (new.select("payload_id", "status", "ticker", "fetch_date").repartition(n, "fetch_date", F.pmod("payload_id", F.lit(16)))
-        .write.mode("append").partitionBy("fetch_date").parquet(seen_path))
+    try:
+        days = touched_values(st, "fetch_date")
+        seen = _read_or_empty(spark, seen_path, _SEEN_SCHEMA)
+        seen_days = seen.where(F.col("fetch_date").isin(days))
+        new = st.join(seen_days.select("fetch_date", "payload_id"), on=["fetch_date", "payload_id"],
+                      how="left_anti").select("payload_id", "status", "ticker", "fetch_date")
+        (one_file_per_day(new, "fetch_date", by="payload_id", counted=st)
+         .write.mode("append").partitionBy("fetch_date").parquet(seen_path))
+    finally:
+        remove_staged(spark, st_dir)
     touched = _read_or_empty(spark, seen_path, _SEEN_SCHEMA).where(F.col("fetch_date").isin(days))
+    # The counts come from another table than they are written to, so they need no staging.
     counts = touched.groupBy("fetch_date", "status").agg(
         F.count("*").alias("payloads"),
         F.count_distinct("ticker").alias("tickers"))
-    counts, counts_dir = stage(counts, "payload_counts")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (counts.repartition(n, "fetch_date").write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy("fetch_date").parquet(status_path))
-    remove_staged(spark, st_dir)
-    remove_staged(spark, counts_dir)
 
 
 def read_status(spark: SparkSession, status_path: str) -> DataFrame:

@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from barkeep.operators import correlation, indicators
-from barkeep.operators.upsert import latest_wins, upsert_prices
+from barkeep.operators.upsert import apply_bar_versions, latest_wins
 from barkeep.schema import PRICES_SCHEMA
 from barkeep.sources import tables
 from tests.compare import assert_same_rows
@@ -44,19 +44,20 @@ def test_winner_is_order_independent(spark):
         assert {(r.ticker, r.date): r.payload_id for r in got} == {k: v[9] for k, v in expected.items()}
 
 
-def test_upsert_is_idempotent(spark):
+def test_upsert_is_idempotent(spark, scratch):
     df, _ = _updates(spark, 2)
     base = spark.createDataFrame(
         [(dt.date(2024, 1, d), 1.0, 1.0, 1.0, 1.0, 1, 1.0, t, 2024, 1, d)
          for t in ("A", "Z") for d in range(1, 9)], PRICES_SCHEMA)
-    winners = latest_wins(df, ["fetched_at", "payload_id"]).drop("fetched_at", "payload_id")
-    once = upsert_prices(base, winners)
-    twice = upsert_prices(once, winners)
-    assert_same_rows([tuple(r) for r in twice.collect()], [tuple(r) for r in once.collect()])
-    keys = once.select("ticker", "date")
-    assert keys.count() == keys.distinct().count()
-    z = {r.date: r.close for r in once.where("ticker = 'Z'").collect()}
-    assert all(v == 1.0 for v in z.values()) and len(z) == 8
+    tables.write_price_layout(base, f"{scratch}/prices", fmt="parquet")
+    runs = []
+    for _ in range(2):
+        apply_bar_versions(df, ["fetched_at", "payload_id"], f"{scratch}/prices", f"{scratch}/versions")
+        runs.append(tables.read_price_layout(spark, f"{scratch}/prices", fmt="parquet").collect())
+    assert_same_rows([tuple(r) for r in runs[1]], [tuple(r) for r in runs[0]])
+    assert len({(r.ticker, r.date) for r in runs[0]}) == len(runs[0])
+    z = [r.close for r in runs[0] if r.ticker == "Z"]
+    assert z == [1.0] * 8
 
 
 def test_drawdown_and_correlation_bounds(spark, sf001):
