@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from barkeep.operators import correlation, indicators
 from barkeep.plans import questions
@@ -131,3 +132,31 @@ def test_fast_correlation_matches_exact(spark):
         assert abs(fast[k] - v) <= 1e-6, (k, fast[k], v)
     assert all(-1 <= v <= 1 for v in fast.values())
     assert not any(math.isnan(v) for v in fast.values())
+
+
+def test_one_date_with_many_tickers_is_joined_in_blocks(spark):
+    days = [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    rows = [(f"T{i:03d}", day, 1.0 + (i % 7) * n) for i in range(90) for n, day in enumerate(days)]
+    prices = spark.createDataFrame(rows, "ticker string, date date, close double")
+    got = correlation.return_pairs(prices, block=20)
+    pairs = [(r.ticker1, r.ticker2) for r in got.collect()]
+    assert len(pairs) == len(set(pairs)) == 90 * 89 // 2 and all(a < b for a, b in pairs)
+    # The single date's pairs come out of several tasks, none with most of them.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so few rows would be put together again
+    sizes = [r["count"] for r in correlation.return_pairs(prices, block=20)
+             .groupBy(F.spark_partition_id()).count().collect()]
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(sizes) > 2 and max(sizes) < len(pairs) / 2
+
+
+def test_block_moments_keep_their_precision(spark):
+    # Long pair: large swings, then changes near rounding, then none at all, then swings.
+    values = [(-1) ** i * (50.0 + i % 5) for i in range(130)] + [1 + 1e-9 * (i * i % 7) for i in range(100)] + [2.0] * 100
+    values += [float(i * i % 11) for i in range(70)]
+    day = dt.date(2020, 1, 1)
+    rows = [("A", "B", day + dt.timedelta(i), x, x * (i % 3) + i % 2) for i, x in enumerate(values)]
+    pairs = spark.createDataFrame(rows, "ticker1 string, ticker2 string, date date, return1 double, return2 double")
+    exact = {r.date: r.correlation_60d for r in correlation.rolling_correlation_of_pairs(pairs).collect()}
+    fast = {r.date: r.correlation_60d for r in correlation.rolling_correlation_fast(pairs).collect()}
+    assert len(exact) > 300 and set(exact) <= set(fast)
+    assert all(abs(fast[d] - exact[d]) < 1e-6 for d in exact)
