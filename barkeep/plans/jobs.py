@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barkeep.operators import correlation, filters, indicators, results
 from barkeep.operators.upsert import apply_bar_versions
 from barkeep.plans import backfill as backfill_plan
-from barkeep.plans import feeds, ingest, maintenance, questions
+from barkeep.plans import answers, feeds, ingest, maintenance, questions
 from barkeep.plans import watchlists as wl
 from barkeep.schema import BARS_COLUMNS
 from barkeep.session import work_path
@@ -421,6 +421,11 @@ def validate_readonly_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.validate_readonly_sql(ex)
 
 
+def run_readonly_sql_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every logged read-only statement; index of the stored results."""
+    return answers.store_results(tables.read_model_responses(spark, data_dir), tables.table_path(data_dir, "prices"))
+
+
 __all__ = sorted(name for name, value in list(globals().items())
                  if not name.startswith("_") and callable(value)
                  and getattr(value, "__module__", None) == __name__)
