@@ -8,12 +8,14 @@ entropy reaches the class's threshold are reported, unless the allow-list
 matches them. Everything runs as DataFrame expressions inside one scan.
 
 Positions are code points from 0, ends exclusive. Null and empty texts hold
-nothing.
+nothing. Repeated rows get equal results.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import log2
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +27,13 @@ HEX = r"[0-9a-f]{32,}+"
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
-# Character class: (its characters, least entropy in bits, what else a run must have).
+# Character class: (its characters, least entropy in bits, characters of which a run must have one each).
 CLASSES = {
-    "hex digits": ("0123456789abcdef", 3.0, r"[a-f].*[0-9]|[0-9].*[a-f]"),
-    "base 64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 3.8,
-                r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])"),
-    "upper-case hex digits": ("0123456789ABCDEF", 3.0, r"[A-F].*[0-9]|[0-9].*[A-F]"),
-    "lower-case letters and digits": ("abcdefghijklmnopqrstuvwxyz0123456789", 3.4, r"[a-z].*[0-9]|[0-9].*[a-z]"),
-    "upper-case letters and digits": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 3.4, r"[A-Z].*[0-9]|[0-9].*[A-Z]"),
+    "hex digits": ("0123456789abcdef", 3.0, ("[a-f]", "[0-9]")),
+    "base 64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 3.8, ("[0-9]", "[A-Z]", "[a-z]")),
+    "upper-case hex digits": ("0123456789ABCDEF", 3.0, ("[A-F]", "[0-9]")),
+    "lower-case letters and digits": ("abcdefghijklmnopqrstuvwxyz0123456789", 3.4, ("[a-z]", "[0-9]")),
+    "upper-case letters and digits": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 3.4, ("[A-Z]", "[0-9]")),
 }
 # Runs that look random but are no secrets: placeholders, and paths of plain words.
 ALLOWED = r"(?i)example|sample|placeholder|changeme|^(/?[a-z]++)++$"
@@ -86,11 +87,12 @@ def high_entropy(run: Column, characters: str, least: float) -> Column:
     return F.aggregate(moves, start, step, lambda state: F.lit(log2(WINDOW)) - state["lowest"] / WINDOW >= least)
 
 
-def _random_runs(text: Column, characters: str, least: float, also: str) -> Column:
+def _random_runs(text: Column, characters: str, least: float, also: tuple[str, ...]) -> Column:
     escaped = characters.replace("/", r"\/").replace("+", r"\+")
     run = rf"(?<![{escaped}])[{escaped}]{{{WINDOW},}}+(?![A-Za-z0-9])"
-    return F.filter(matches(text, run, "entropy"), lambda s: s["hit"].rlike(also) & ~s["hit"].rlike(ALLOWED)
-                    & high_entropy(s["hit"], characters, least))
+    # One search for each kind of character keeps the time in proportion to the run.
+    return F.filter(matches(text, run, "entropy"), lambda s: reduce(and_, (s["hit"].rlike(c) for c in also))
+                    & ~s["hit"].rlike(ALLOWED) & high_entropy(s["hit"], characters, least))
 
 
 def find_secrets(docs: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
