@@ -9,12 +9,16 @@ is a paraphrase, which counts only if the item's answer is there too. The
 answer is the item's last words.
 
 The matrix has a column for each benchmark word that isn't in many documents;
-other words can't tell items apart. A leak of an item that consists largely of
-such words, or that itself stands in many documents, may hold none of the columns'
-words; for these items, the words around every passage are counted instead.
-Texts are turned into the numbers of their benchmark words once, and every later step reads those. The benchmark is handled
-in blocks of bounded size, so what each task holds doesn't grow with it. Null and empty
-texts have no leaks; null and empty items match nothing.
+other words can't tell items apart. A leak may drop an item's rarest words and
+keep little of its weight. Items that can keep under ``KEPT_WEIGHT`` of it so have a
+second search: whichever words a leak drops, it keeps a few of the item's rarest, so places
+where a few of those stand close together are candidates too.
+
+Texts are turned into the numbers of their benchmark words once for each block of
+the benchmark, and every later step reads those. Blocks have a bounded size, so
+what each task holds doesn't grow with the benchmark. Null and empty texts have no
+leaks; null and empty items match nothing. Rows equal in id and text are one
+document and get the same result.
 """
 
 from __future__ import annotations
@@ -39,6 +43,8 @@ BLOCK_BYTES = 500_000
 STEP = 16
 RANK = 64
 COMMON = 0.1
+KEPT_WEIGHT = 0.6
+ANCHORS = 3
 MARKS = 2048
 TABLE_CELLS = 1 << 22
 _PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -246,33 +252,48 @@ def shared_words(marks: np.ndarray, owners: np.ndarray, words: np.ndarray, begin
     return found
 
 
-def crowded_stretches(words: np.ndarray, own: np.ndarray, item: Item, least: float) -> np.ndarray:
-    """The stretches around which enough of the item's words stand to hold ``least`` of them.
+class Anchors:
+    """Each item's rarest words, a few of which stand in every leak of it.
 
-    ``own`` has the stretch of each word. A word counts at most as often as in
-    the item, so no stretch near such a part of the item is left out.
+    A leak holds ``least`` of an item's words, so it misses at most the rest. Of
+    that many words and ``ANCHORS`` more, it holds ``ANCHORS``.
     """
-    if not len(own):
-        return own
-    known, wanted = np.unique(item.words, return_counts=True)
-    column = np.full(max(words.max(), known[-1]) + 2, -1)  # the last place is for -1
-    column[known] = np.arange(len(known))
-    at = column[words]
-    hits = np.flatnonzero(at >= 0)
-    at, where, size = at[hits], own[hits], int(own[-1]) + 1
-    reach = -(-len(item.words) // STEP)
-    low = np.maximum(np.arange(size) - reach, 0)
-    high = np.minimum(np.arange(size) + reach + 2, size)
-    found, columns = np.zeros(size, "i8"), max(1, TABLE_CELLS // 8 // size)
-    for start in range(0, len(known), columns):
-        part = wanted[start:start + columns]
-        inside = slice(None) if len(part) == len(known) else (at >= start) & (at < start + len(part))
-        upto = np.zeros((size + 1, len(part)), "i8")
-        np.cumsum(np.bincount(where[inside] * len(part) + at[inside] - start, minlength=size * len(part))
-                  .reshape(size, -1), axis=0, out=upto[1:])
-        found += np.minimum(upto[high] - upto[low], part).sum(1)
-    held = own[np.flatnonzero(np.r_[True, own[1:] != own[:-1]])]
-    return held[found[held] >= least * len(item.words) - 1e-6]
+
+    def __init__(self, items: list[Item], numbers: list[int], frequency: np.ndarray, least: float) -> None:
+        pairs, self.wanted, self.reach = [], np.zeros(len(items), "i8"), np.zeros(len(items), "i8")
+        for number in numbers:
+            words = sorted(items[number].words, key=lambda w: (frequency[w], w))
+            held = math.ceil(least * len(words) - 1e-6)
+            self.wanted[number], self.reach[number] = min(ANCHORS, held), len(words) + 2 * STEP
+            pairs += [(word, number) for word in set(words[:len(words) - held + self.wanted[number]])]
+        table = np.array(sorted(pairs), "i8").reshape(-1, 2)
+        self.owners = table[:, 1]
+        # Where each word's owners begin; the last word stands for unknown ones.
+        self.first = np.searchsorted(table[:, 0], np.arange(len(frequency) + 2))
+
+    def find(self, words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(place, item)`` wherever as many of an item's anchors follow as each leak has."""
+        known = np.flatnonzero(words >= 0)
+        sizes = self.first[words[known] + 1] - self.first[words[known]]
+        known, sizes = known[sizes > 0], sizes[sizes > 0]
+        upto = np.cumsum(sizes)
+        place = np.repeat(known, sizes)
+        owner = self.owners[np.repeat(self.first[words[known]] - upto + sizes, sizes) + np.arange(len(place))]
+        order = np.argsort(owner, kind="stable")
+        place, owner = place[order], owner[order]
+        text, found = np.searchsorted(ends, place, "right"), np.zeros(len(place), bool)
+        for wanted in range(1, ANCHORS + 1):
+            here = np.arange(max(len(place) - wanted + 1, 0))
+            last = here + wanted - 1
+            found[here] |= ((self.wanted[owner[here]] == wanted) & (owner[here] == owner[last])
+                            & (text[here] == text[last]) & (place[last] - place[here] <= self.reach[owner[here]]))
+        return place[found], owner[found]
+
+
+def least_kept(item: Item, idf: np.ndarray, least: float) -> float:
+    """The share of an item's weight that a leak keeps at least, as the length of its vector."""
+    weights = np.sort(idf[item.words].astype("f8") ** 2)
+    return math.sqrt(weights[:math.ceil(least * len(weights) - 1e-6)].sum() / max(weights.sum(), 1e-9))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.4, copied: float = 0.8,
@@ -314,8 +335,8 @@ def _search(docs, ids, texts, least_cosine, copied, paraphrased, answer_words):
         for number, item in enumerate(items):
             marks[number, np.array(item.words) % MARKS] = True
         least = min(copied, paraphrased)
-        # A leak of these may lack every word that tells items apart.
-        plain = [i for i, item in enumerate(items) if (~common[item.words]).mean() <= 1 - least + 1e-6]
+        anchors = Anchors(items, [i for i, item in enumerate(items) if least_kept(item, idf, least) < KEPT_WEIGHT],
+                          frequency, least)
 
     def leaks(words, ends):
         at, vectors = passages(rare[words], ends, table)
@@ -328,10 +349,8 @@ def _search(docs, ids, texts, least_cosine, copied, paraphrased, answer_words):
             passage, query = np.nonzero(cosines >= least_cosine * weights)
             near = cosines[passage, query] >= least_cosine * np.linalg.norm(part, axis=1)[passage]
             found.append(np.array([at[passage[near] + start], owner[query[near]]]))
-        every = stretches(ends)
-        for number in plain:
-            places = crowded_stretches(words, every, items[number], least)
-            found.append(np.array([places, np.full(len(places), number)]))
+        places, owned = anchors.find(words, ends)
+        found.append(np.unique(np.array([stretches(ends)[places], owned]), axis=1))
         at, owners = np.concatenate(found, axis=1)
         room = np.diff(ends) // STEP + 2
         begins = np.cumsum(room) - room
@@ -365,6 +384,6 @@ def _search(docs, ids, texts, least_cosine, copied, paraphrased, answer_words):
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_digest() == F.col("_digest")),
-                     "left_anti")
+    leaked = find_leaks(docs, benchmark).select("doc_id", "digest").distinct()
+    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"])
+                     & (text_digest(docs["text"]) == leaked["digest"]), "left_anti")

@@ -50,17 +50,17 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated lines gone from ``text``, and their number as ``n_removed_lines``."""
     docs = docs.drop("n_removed_lines")
-    found = repeated_windows(docs).select(
-        F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.col("starts").alias("_starts"))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id"))
-                       & (text_digest() == F.col("_digest")), "left")
-    lines = joined.withColumn("_lines", F.when(F.col("_starts").isNotNull(), F.split("text", "\n", -1)))
-    covered = F.flatten(F.transform("_starts", lambda p: F.array(p, p + 1, p + 2)))
-    kept = lines.withColumn("_kept", F.array_except(
-        F.sequence(F.lit(0), F.size("_lines") - 1), covered))
-    text = F.array_join(F.transform("_kept", lambda i: F.col("_lines")[i]), "\n")
-    columns = {"text": F.when(F.col("_starts").isNull(), F.col("text")).otherwise(text)}
+    # The rows travel as one value, so that no column of theirs clashes with the ones added here.
+    whole = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"))
+    joined = whole.join(repeated_windows(docs), F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
+                        & (text_digest("doc.text") == F.col("digest")), "left")
+    lines = joined.withColumn("lines", F.when(F.col("starts").isNotNull(), F.split("doc.text", "\n", -1)))
+    covered = F.flatten(F.transform("starts", lambda p: F.array(p, p + 1, p + 2)))
+    kept = lines.withColumn("kept", F.array_except(
+        F.sequence(F.lit(0), F.size("lines") - 1), covered))
+    text = F.array_join(F.transform("kept", lambda i: F.col("lines")[i]), "\n")
+    columns = {"text": F.when(F.col("starts").isNull(), F.col("doc.text")).otherwise(text)}
     return kept.select(
-        *(columns.get(c, F.col(c)).alias(c) for c in docs.columns),
-        F.when(F.col("_starts").isNull(), 0).otherwise(F.size("_lines") - F.size("_kept"))
+        *(columns.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns),
+        F.when(F.col("starts").isNull(), 0).otherwise(F.size("lines") - F.size("kept"))
         .cast("long").alias("n_removed_lines"))

@@ -14,21 +14,28 @@ from barkeep.llm import decontaminate, jobs, lines, quality, segment, simhash
 from barkeep.session import stage
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with its other columns renamed, as operators replace columns named like those that they add."""
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"own_{c}" for c in docs.columns))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that importance resampling leaves out."""
-    return (quality.resample(docs, jobs.table(spark, sf_dir, "labels"))
-            .where("kept").select(*docs.columns))
+    apart = _apart(docs)
+    sampled = quality.resample(apart, jobs.table(spark, sf_dir, "labels"))
+    return sampled.where("kept").select(*apart.columns).toDF(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of lines that occurred earlier, and count the characters anew."""
-    cleaned = lines.remove_repeated_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    apart = _apart(docs)
+    cleaned = lines.remove_repeated_lines(apart).select(*apart.columns).toDF(*docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return simhash.keep_one_of_each(docs, shingle_words=3, max_bits=2)
+    return simhash.keep_one_of_each(_apart(docs), shingle_words=3, max_bits=2).toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
