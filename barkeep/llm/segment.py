@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from barkeep.llm.rows import annotate
 
 SPACED = re.compile(r"\n[^ \n]*| +[^ \n]*")
-EDGE_LIMIT = 4_000_000
+EDGE_LIMIT = 2_000_000
 NEW_WORDS = 15_000
 END = -1
 
