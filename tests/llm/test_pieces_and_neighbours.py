@@ -75,3 +75,12 @@ def test_recall_ties_and_unusable_vectors(spark):
         best = set(np.lexsort((np.arange(1500), far))[:10].tolist())
         hits += len(best & {found[query, r][0] for r in range(1, 11)})
     assert hits >= 0.9 * 150
+
+
+def test_graphs_are_not_copied_for_each_block_of_queries(spark):
+    vectors = np.random.default_rng(5).normal(size=(300, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") % 100 == 0, k=3)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    near = np.argsort(((vectors[100] - vectors) ** 2).sum(1))[1:4].tolist()
+    assert [r.vec_id for r in found.where("query_id = 100").orderBy("rank").collect()] == near
