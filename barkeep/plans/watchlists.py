@@ -90,15 +90,20 @@ def watchlist_returns(prices: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Each list as one equally weighted basket: its return per day, and their sum so far.
 
     A day counts the members that have a return on it. Lists with the same
-    members are one basket, which is computed once.
+    members are one basket, which is computed once under its smallest list id.
+    Returns meet baskets by ticker and year, so that a ticker on very many lists
+    is spread over as many tasks as it has years.
     """
     members = normalize_watchlists(watchlists).groupBy("watchlist_id").agg(
-        F.sort_array(F.collect_set("ticker")).alias("basket"))
+        F.sort_array(F.collect_set("ticker")).alias("tickers"))
+    baskets = members.groupBy("tickers").agg(F.min("watchlist_id").alias("basket"))
     returns = on_watchlist(daily_returns(prices), watched_tickers(watchlists)).where(
-        F.col("daily_return").isNotNull()).select("ticker", "date", "daily_return")
-    per_day = (members.select("basket").distinct().select("basket", F.explode("basket").alias("ticker"))
-               .join(returns, "ticker").groupBy("basket", "date")
+        F.col("daily_return").isNotNull()).select("ticker", F.year("date").alias("year"), "date", "daily_return")
+    years = returns.select("ticker", "year").distinct()
+    per_day = (baskets.select("basket", F.explode("tickers").alias("ticker")).join(years, "ticker")
+               .join(returns, ["ticker", "year"]).groupBy("basket", "date")
                .agg(F.count("*").alias("members"), F.avg("daily_return").alias("basket_return")))
     so_far = Window.partitionBy("basket").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    baskets = per_day.withColumn("total_return", F.sum("basket_return").over(so_far))
-    return members.join(baskets, "basket").select("watchlist_id", "date", "members", "basket_return", "total_return")
+    totals = per_day.withColumn("total_return", F.sum("basket_return").over(so_far))
+    lists = members.join(baskets, "tickers").select("watchlist_id", "basket")
+    return lists.join(totals, "basket").select("watchlist_id", "date", "members", "basket_return", "total_return")
