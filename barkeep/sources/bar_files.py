@@ -13,7 +13,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -87,16 +87,24 @@ def write_files(rows: DataFrame, folder: str, fmt: str) -> DataFrame:
     return rows.withColumn("line", line).mapInArrow(write, rows.schema)
 
 
-def _files(folder: str) -> Iterator[tuple[str, dict]]:
-    """The data files under a directory of one ticker, with their partition values."""
-    for parent, names, files in os.walk(folder):
-        names[:] = [n for n in names if n[0] not in "._"]
-        for file in files:
-            if file[0] not in "._":
-                parts = dict(p.split("=", 1) for p in parent.split("/") if p.split("=")[0] in PRICE_PARTITION_COLUMNS)
-                values = {c: None if v == "__HIVE_DEFAULT_PARTITION__" else unquote(v) for c, v in parts.items()}
-                yield os.path.join(parent, file), {c: v if c == "ticker" or v is None else int(v)
-                                                   for c, v in values.items()}
+def _value(name: str) -> str | int | None:
+    """The partition value that a directory name holds."""
+    column, value = name.split("=", 1)
+    if value == "__HIVE_DEFAULT_PARTITION__":
+        return None
+    return unquote(value) if column == "ticker" else int(value)
+
+
+def _files(folder: str, values: tuple) -> Iterator[tuple[str, tuple]]:
+    """The data files under a directory, with their partition values; ``values`` are those of the directory."""
+    with os.scandir(folder) as found:
+        for entry in found:
+            if entry.name[0] in "._":
+                continue
+            if entry.is_dir():
+                yield from _files(entry.path, (*values, _value(entry.name)))
+            else:
+                yield entry.path, values
 
 
 def read_files(spark: SparkSession, folder: str, fmt: str) -> DataFrame:
@@ -108,26 +116,28 @@ def read_files(spark: SparkSession, folder: str, fmt: str) -> DataFrame:
     schema = StructType(body.fields + partition.fields)
     target, body_target = to_arrow_schema(schema), to_arrow_schema(body)
 
-    def bars(file: str) -> pa.Table:
+    def bars(file: str) -> list[str] | pa.Table:
         if fmt == "csv":
-            with pa.input_stream(file) as stream:
+            with open(file, "rb") if file.endswith(".csv") else pa.input_stream(file) as stream:
                 lines = [x for x in re.split("\r\n|\r|\n", stream.read().decode()) if x.strip()]
-            return pa.table({"line": lines[1:]}, body_target)
-        stored = pq.ParquetFile(file).read()
+            return lines[1:]
+        stored = pq.ParquetFile(file).read(use_threads=False)
         return pa.table({f.name: stored[f.name].cast(f.type) if f.name in stored.column_names
                          else pa.nulls(stored.num_rows, f.type) for f in body_target}, body_target)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (f for batch in batches for top in batch.column(0).to_pylist() for f in _files(top))
+        found = (f for batch in batches for top in batch.column(0).to_pylist()
+                 for f in _files(top, (_value(os.path.basename(top)),)))
         while some := list(islice(found, FILES_AT_ONCE)):
-            tables = []
-            for file, values in some:
-                table = bars(file)
-                for f in partition:
-                    table = table.append_column(f.name, pa.repeat(pa.scalar(values[f.name], target.field(f.name).type),
-                                                                  table.num_rows))
-                tables.append(table)
-            yield from pa.concat_tables(tables).cast(target).combine_chunks().to_batches()
+            bodies = [bars(file) for file, _ in some]
+            # One table for many files: making one for each takes longer than reading them.
+            table = (pa.table({"line": list(chain.from_iterable(bodies))}, body_target) if fmt == "csv"
+                     else pa.concat_tables(bodies))
+            values = zip(*(v for (_, v), body in zip(some, bodies) for _ in range(len(body))))
+            for f, column in zip(partition, values):
+                table = table.append_column(f.name, pa.array(column, target.field(f.name).type))
+            if table.num_rows:
+                yield from table.cast(target).combine_chunks().to_batches()
 
     n = max(1, min(len(tickers), int(spark.conf.get("spark.sql.shuffle.partitions"))))
     rows = spark.createDataFrame(tickers, "folder string").repartition(n).mapInArrow(read, schema)
