@@ -56,3 +56,13 @@ def test_backfill_counts_payloads_while_it_loads(spark, scratch, caplog):
         loaded = backfill.backfill_history(payloads, f"{scratch}/t", f"{scratch}/v", "2026-01-01", "2026-12-31")
     assert loaded.count() == 2
     assert "2 of 4 payloads succeeded" in caplog.text
+
+
+def test_repair_reads_no_file_statistics(spark, scratch):
+    name = "repair_" + scratch.rsplit("-", 1)[-1].lower()
+    bars = _bars(spark, ["AAA"], [1]).withColumn("date", F.lit(dt.date(2026, 11, 12)))
+    tables.write_price_layout(bars, f"{scratch}/prices")
+    maintenance.register_and_repair(spark, "barkeep_test", name, f"{scratch}/prices")
+    shown = spark.sql(f"DESCRIBE EXTENDED barkeep_test.{name} "
+                      "PARTITION (ticker='AAA', year='2026', month='11', day='12')")
+    assert "numFiles" not in str(shown.collect())
