@@ -10,7 +10,7 @@ A *version store* remembers, for every bar written by a load, the ordering
 struct that put it there. It lets incremental loads that arrive out of order
 (an old fetch landing late) compare against what is already stored, so the
 result never depends on how the input was batched. It is Parquet partitioned
-by bar date; a batch rewrites only the dates it touches.
+by the month of the bar's date; a batch rewrites only the months it touches.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from barkeep.sources.tables import add_partitions, write_price_layout
 KEY = ["ticker", "date"]
 
 
-# Rows of one day that go to one file.
+# Rows of one partition that go to one file.
 DAY_FILE_ROWS = 2_000_000
 
 
@@ -82,7 +82,7 @@ def apply_bar_versions(candidates: DataFrame, order_cols: list[str], table_path:
     ``order_cols``. For each key the candidate with the greatest ordering
     wins, unless the version store already holds a greater one. Winning bars
     overwrite their ``ticker/year/month/day`` directories of the table (only
-    those), and the version store's touched dates are rewritten. With
+    those), and the version store's touched months are rewritten. With
     ``table_name`` the directories written are registered in the catalog.
     Re-applying the same candidates changes nothing, so a retried batch is
     harmless.
@@ -104,8 +104,11 @@ def merge_winners(batch: DataFrame, order_cols: list[str], table_path: str, vers
     spark = batch.sparkSession
     cols = KEY + [c for c in BAR_FILE_COLUMNS if c != "date"] + order_cols
     batch = batch.select(*cols)
-    stored = _read_versions(spark, versions_path, batch.schema).select(*cols)
-    stored_touched = stored.where(F.col("date").isin(touched_values(batch, "date")))
+    # By month, a long history is in few directories: making one takes longer than writing its rows.
+    month = F.date_format("date", "yyyy-MM").alias("stored_month")
+    stored = _read_versions(spark, versions_path, batch.select(*cols, month).schema)
+    stored_touched = stored.where(F.col("stored_month").isin(
+        touched_values(batch.select(month), "stored_month"))).select(*cols)
     # The winner carries where it came from, so the keys this batch changed
     # are known without joining the merge back to the batch. On a tie (the
     # same payload applied again) the stored version wins, so a rerun rewrites
@@ -122,8 +125,8 @@ def merge_winners(batch: DataFrame, order_cols: list[str], table_path: str, vers
         write_price_layout(changed.select(*BARS_COLUMNS), table_path, fmt=fmt, replace="touched")
         if table_name:
             add_partitions(changed, table_name)
-        (one_file_per_day(merged.drop("_from_batch"), "date", by="ticker")
+        (one_file_per_day(merged.drop("_from_batch").select("*", month), "stored_month", by="ticker")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(versions_path))
+         .partitionBy("stored_month").parquet(versions_path))
     finally:
         remove_staged(spark, merged_dir)

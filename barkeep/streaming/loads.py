@@ -29,7 +29,8 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
 
 def start_quote_ingest(spark: SparkSession, source: str, watchlists: DataFrame, table_path: str,
                        versions_path: str, checkpoint: str, table_name: str | None = None,
-                       max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                       max_files: int | None = None, available_now: bool = True,
+                       fmt: str = "parquet") -> StreamingQuery:
     """Apply the daily quote load to each micro-batch of landed payloads.
 
     Watchlists are static. The
@@ -38,7 +39,7 @@ def start_quote_ingest(spark: SparkSession, source: str, watchlists: DataFrame,
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         candidates = daily_quote_candidates(batch, watchlists)
-        apply_bar_versions(candidates, QUOTE_ORDER, table_path, versions_path, table_name=table_name)
+        apply_bar_versions(candidates, QUOTE_ORDER, table_path, versions_path, fmt, table_name)
 
     return _run(read_landed(spark, source, max_files), handle, checkpoint, available_now)
 
@@ -46,10 +47,10 @@ def start_quote_ingest(spark: SparkSession, source: str, watchlists: DataFrame,
 def start_history_backfill(spark: SparkSession, source: str, table_path: str, versions_path: str,
                            checkpoint: str, start, end, on_bad_number: str = "stop",
                            table_name: str | None = None, max_files: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, fmt: str = "parquet") -> StreamingQuery:
     """Load each micro-batch of landed history payloads into the table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         bars = history_bars(batch, start, end, on_bad_number=on_bad_number)
-        apply_bar_versions(bars, HISTORY_ORDER, table_path, versions_path, table_name=table_name)
+        apply_bar_versions(bars, HISTORY_ORDER, table_path, versions_path, fmt, table_name)
 
     return _run(read_landed(spark, source, max_files), handle, checkpoint, available_now)

@@ -6,10 +6,11 @@ import datetime as dt
 import glob
 import logging
 
+import pytest
 from pyspark.sql import functions as F
 
 from barkeep.operators.upsert import apply_bar_versions, one_file_per_day
-from barkeep.plans import backfill, maintenance
+from barkeep.plans import backfill, jobs, maintenance
 from barkeep.schema import PAYLOADS_SCHEMA
 from barkeep.sources import tables
 
@@ -58,6 +59,17 @@ def test_backfill_counts_payloads_while_it_loads(spark, scratch, caplog):
     assert "2 of 4 payloads succeeded" in caplog.text
 
 
+def test_versions_of_a_month_share_a_directory(spark, scratch):
+    table, versions = f"{scratch}/prices", f"{scratch}/versions"
+    apply_bar_versions(_bars(spark, ["AAA", "BBB"], range(1, 29)), ["fetched_at"], table, versions, fmt="csv")
+    assert len(glob.glob(f"{versions}/*=*")) == 1
+    # A later load of one day keeps the versions of the month's other days.
+    apply_bar_versions(_bars(spark, ["AAA"], [3], close=7.0).withColumn("fetched_at", F.lit(dt.datetime(2026, 6, 3))),
+                       ["fetched_at"], table, versions, fmt="csv")
+    stored = spark.read.schema("ticker string, date date, close double").parquet(versions).collect()
+    assert len(stored) == 56 and [(r.ticker, r.date.day) for r in stored if r.close == 7.0] == [("AAA", 3)]
+
+
 def test_repair_reads_no_file_statistics(spark, scratch):
     name = "repair_" + scratch.rsplit("-", 1)[-1].lower()
     bars = _bars(spark, ["AAA"], [1]).withColumn("date", F.lit(dt.date(2026, 11, 12)))
@@ -66,3 +78,13 @@ def test_repair_reads_no_file_statistics(spark, scratch):
     shown = spark.sql(f"DESCRIBE EXTENDED barkeep_test.{name} "
                       "PARTITION (ticker='AAA', year='2026', month='11', day='12')")
     assert "numFiles" not in str(shown.collect())
+
+
+@pytest.mark.parametrize("load", ["load_quote_bars", "ingest_daily_quotes", "backfill_history",
+                                  "ingest_incremental_stream", "backfill_history_stream"])
+def test_loads_keep_the_interchange_format(spark, scratch, sf0001, load):
+    table = f"{scratch}/prices"
+    tables.write_price_layout(tables.read_prices(spark, sf0001), table)
+    getattr(jobs, load)(spark, sf0001, table, f"{scratch}/work", fmt="csv")
+    assert not glob.glob(f"{table}/*/*/*/*/*.parquet")
+    assert tables.read_price_layout(spark, table).groupBy("ticker", "date").count().where("count > 1").isEmpty()
