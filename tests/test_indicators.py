@@ -160,3 +160,15 @@ def test_block_moments_keep_their_precision(spark):
     fast = {r.date: r.correlation_60d for r in correlation.rolling_correlation_fast(pairs).collect()}
     assert len(exact) > 300 and set(exact) <= set(fast)
     assert all(abs(fast[d] - exact[d]) < 1e-6 for d in exact)
+
+
+def test_correlation_of_all_pairs_shuffles_returns_and_not_pairs(spark):
+    days = [dt.date(2026, 1, 1) + dt.timedelta(i) for i in range(70)]
+    prices = spark.createDataFrame([(f"T{t:02d}", d, 10.0 + (i * (t + 3)) % 7) for t in range(12)
+                                    for i, d in enumerate(days) if (i + t) % 5], "ticker string, date date, close double")
+    found = correlation.rolling_correlation(prices)
+    assert "hashpartitioning(ticker1" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = correlation.rolling_correlation_of_pairs(correlation.return_pairs(prices))
+    near = {tuple(r[:3]): r[3] for r in found.collect()}
+    exact = {tuple(r[:3]): r[3] for r in expected.collect()}
+    assert near.keys() == exact.keys() and all(abs(near[k] - exact[k]) < 1e-9 for k in exact)
