@@ -149,3 +149,9 @@ def test_backfill_job_writes_and_reruns(spark, payloads, scratch):
     assert sorted(r.date for r in rows) == [dt.date(2024, 1, 8), dt.date(2024, 1, 10),
                                             dt.date(2024, 1, 11)]
     assert all(r.year == 2024 and r.month == 1 for r in rows)
+
+
+def test_lines_of_few_payloads_are_decoded_in_many_tasks(spark, payloads):
+    # The lines may take far longer than their bodies' size suggests.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert history.history_lines(payloads).rdd.getNumPartitions() == n > 1
