@@ -88,3 +88,17 @@ def test_loads_keep_the_interchange_format(spark, scratch, sf0001, load):
     getattr(jobs, load)(spark, sf0001, table, f"{scratch}/work", fmt="csv")
     assert not glob.glob(f"{table}/*/*/*/*/*.parquet")
     assert tables.read_price_layout(spark, table).groupBy("ticker", "date").count().where("count > 1").isEmpty()
+
+
+def test_many_known_partitions_are_not_registered_again(spark, scratch, monkeypatch):
+    name = "known_" + scratch.rsplit("-", 1)[-1].lower()
+    bars = _bars(spark, ["012", "A+B/C'D"], range(1, 9))
+    tables.write_price_layout(bars.where("day(date) < 8"), f"{scratch}/prices")
+    maintenance.register_and_repair(spark, "barkeep_test", name, f"{scratch}/prices")
+    monkeypatch.setattr(tables, "MANY_PARTITIONS", 2)
+    sql, statements = type(spark).sql, []
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: statements.append(text) or sql(self, text, *a, **k))
+    for _ in range(2):
+        tables.add_partitions(bars, f"barkeep_test.{name}")
+    assert sum(s.count("PARTITION (") for s in statements) == 2  # the two new days, once
+    assert tables.visible_partitions(spark, f"barkeep_test.{name}").count() == 16
