@@ -13,6 +13,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, groupby, islice
 from urllib.parse import unquote
 
@@ -37,26 +38,43 @@ def mounted_folder(spark: SparkSession, path: str) -> str | None:
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
+@lru_cache(4096)
+def _escaped(value: str | None) -> str:
+    return _ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", value) if value else "__HIVE_DEFAULT_PARTITION__"
+
+
 def directory(values: tuple) -> str:
     """The directory of these partition values, named as Spark names it."""
-    names = (_ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", v) if v else "__HIVE_DEFAULT_PARTITION__" for v in values)
-    return "/".join(f"{c}={n}" for c, n in zip(PRICE_PARTITION_COLUMNS, names))
+    return "/".join([f"{c}={_escaped(v)}" for c, v in zip(PRICE_PARTITION_COLUMNS, values)])
 
 
-def _by_directory(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Table]]:
-    """The rows of each directory; they stand next to each other."""
-    held, last = [], None
+def _by_directory(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[str], list[pa.RecordBatch]]]:
+    """The partition values, lines and rows of each directory; its rows stand next to each other."""
+    lines, held, last = [], [], None
     for batch in batches:
-        start = 0
+        start, texts = 0, batch.column("line").to_pylist()
         for values, run in groupby(zip(*(batch.column(c).to_pylist() for c in PRICE_PARTITION_COLUMNS))):
             if held and values != last:
-                yield last, pa.Table.from_batches(held)
-                held = []
-            rows = sum(1 for _ in run)
-            held.append(batch.slice(start, rows))
-            start, last = start + rows, values
+                yield last, lines, held
+                lines, held = [], []
+            end = start + sum(1 for _ in run)
+            lines += texts[start:end]
+            held.append(batch.slice(start, end - start))
+            start, last = end, values
     if held:
-        yield last, pa.Table.from_batches(held)
+        yield last, lines, held
+
+
+def _made(folder: str) -> bool:
+    """Make a directory; False if it was there."""
+    try:
+        os.mkdir(folder)
+    except FileNotFoundError:
+        os.makedirs(os.path.dirname(folder), exist_ok=True)
+        return _made(folder)
+    except FileExistsError:
+        return False
+    return True
 
 
 def write_files(rows: DataFrame, folder: str, fmt: str) -> DataFrame:
@@ -66,22 +84,23 @@ def write_files(rows: DataFrame, folder: str, fmt: str) -> DataFrame:
     left as they are, for a writer that replaces whole directories.
     """
     name = f"bars.{fmt}"
-    header = (",".join(BAR_FILE_COLUMNS) + "\n").encode()
+    header = ",".join(BAR_FILE_COLUMNS)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values, bars in _by_directory(batches):
-            target = os.path.join(folder, directory(values))
-            os.makedirs(target, exist_ok=True)
-            if any(f != name and f[0] not in "._" for f in os.listdir(target)):
-                yield from bars.drop_columns("line").to_batches()
+        unfinished = f".{uuid.uuid4().hex}"
+        for values, lines, bars in _by_directory(batches):
+            target = f"{folder}/{directory(values)}"
+            # A directory made just now holds nothing that would have to be looked for.
+            if not _made(target) and any(f != name and f[0] not in "._" for f in os.listdir(target)):
+                yield from pa.Table.from_batches(bars).drop_columns("line").to_batches()
                 continue
-            hidden = os.path.join(target, f".{uuid.uuid4().hex}")
+            hidden = f"{target}/{unfinished}"
             if fmt == "csv":
                 with open(hidden, "wb") as file:
-                    file.write(header + "".join(line + "\n" for line in bars["line"].to_pylist()).encode())
+                    file.write("\n".join([header, *lines, ""]).encode())
             else:
-                pq.write_table(bars.select(BAR_FILE_COLUMNS), hidden)
-            os.replace(hidden, os.path.join(target, name))
+                pq.write_table(pa.Table.from_batches(bars).select(BAR_FILE_COLUMNS), hidden)
+            os.replace(hidden, f"{target}/{name}")
 
     line = F.to_csv(F.struct(*BAR_FILE_COLUMNS)) if fmt == "csv" else F.lit(None).cast("string")
     return rows.withColumn("line", line).mapInArrow(write, rows.schema)
