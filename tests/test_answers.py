@@ -48,3 +48,37 @@ def test_time_of_the_question():
     sql = "SELECT NOW(), `now`(), now, 'now()', current_timestamp -- current_date"
     assert answers.as_of(sql, ASKED) == ("SELECT TIMESTAMP'2026-07-01 23:30:00', `now`(), now, 'now()', "
                                          "TIMESTAMP'2026-07-01 23:30:00' -- current_date")
+
+
+def test_statements_with_like_results_share_jobs_and_not_failures(spark, scratch, monkeypatch):
+    """Eight statements return one column of the same type; one of them fails while it runs."""
+    prices = [(dt.date(2026, 6, d), 1.0, 1.0, 1.0, float(d), 5, 1.0, t, 2026, 6, d) for d in range(1, 29) for t in "AB"]
+    spark.createDataFrame(prices, PRICES_SCHEMA).write.parquet(f"{scratch}/prices.parquet")
+    texts = [f"SELECT close FROM prices WHERE ticker = 'A' AND day <= {n} ORDER BY date DESC" for n in range(7)]
+    texts.append("SELECT CAST(raise_error('no') AS double) AS close FROM prices")
+    rows = [(i, "q", json.dumps({"content": [{"type": "text", "text": f"<SQL>{sql}</SQL>"}]}), ASKED)
+            for i, sql in enumerate(texts)]
+    sizes, write = [], answers.write_results
+    monkeypatch.setattr(answers, "write_results", lambda some, folder: sizes.append(len(some)) or write(some, folder))
+    found = answers.store_results(spark.createDataFrame(rows, MODEL_RESPONSES_SCHEMA), f"{scratch}/prices.parquet")
+    index = {r.response_id: r for r in found.collect()}
+    assert sizes[0] == len(texts)
+    assert [index[i].row_count for i in range(8)] == [*range(7), None] and index[7].status == "error"
+    for n in range(7):
+        stored = spark.read.parquet(index[n].path)
+        assert stored.columns == ["close"] and [r.close for r in stored.collect()] == [*map(float, range(n, 0, -1))]
+
+
+def test_windows_over_the_copy_need_no_shuffle_and_no_sort(spark, scratch, monkeypatch):
+    monkeypatch.setattr(answers, "BUCKET_BARS", 10)
+    prices = [(dt.date(2026, 6, d), 1.0, 1.0, 1.0, float(d), 5, 1.0, t, 2026, 6, d) for d in range(1, 11) for t in "ABC"]
+    spark.createDataFrame(prices, PRICES_SCHEMA).write.parquet(f"{scratch}/prices.parquet")
+    session = answers.answering_session(spark, f"{scratch}/prices.parquet", "market")
+    copy = answers.bucketed_copy(session, f"{scratch}/copy", "market")
+    answers.show_prices(session, copy, "market")
+    moved = session.sql("SELECT lag(close) OVER (PARTITION BY ticker ORDER BY date) AS c FROM market.prices")
+    plan = moved._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort " not in plan
+    assert moved.count() == len(prices)
+    answers.show_prices(session, f"parquet.`{scratch}/prices.parquet`", "market")
+    session.sql(f"DROP TABLE {copy}")
